@@ -24,3 +24,8 @@ class RuleError(ReconciliationError):
 
 class SourceError(ReconciliationError):
     """Input files cannot be selected or parsed (no file for a side, missing sheet)."""
+
+
+from tallymatch.shipping import ship_with_tasks
+
+ship_with_tasks(__name__)

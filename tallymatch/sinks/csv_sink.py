@@ -85,3 +85,20 @@ def read_results(spark: SparkSession, paths: dict[str, str], schemas: dict[str,
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)
     return out
+
+
+def read_result(spark: SparkSession, paths: dict[str, str], schemas: dict[str, StructType]) -> Result:
+    """A :class:`Result` whose three tables are read back from the folders a run wrote."""
+    frames = {name: read_csv_folder(spark, paths[name], schemas[name]) for name in paths}
+    return Result(frames["matchedDF"], frames["unmatchedDF_1"], frames["unmatchedDF_2"])
+
+
+def write_and_reload(result: Result, out_dir: str) -> Result:
+    """Write a result's three folders, then return it read back from them.
+
+    Downstream use of the returned result reads the written files instead of
+    recomputing the reconciliation.
+    """
+    schemas = {name: frame.schema for name, frame in result.tables().items()}
+    paths = sink_results(result, out_dir)
+    return read_result(result.matched.sparkSession, paths, schemas)

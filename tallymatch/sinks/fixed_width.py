@@ -65,3 +65,8 @@ def sink_fixed_width(df: DataFrame, path: str, widths: Sequence[int]) -> None:
         yield from batches
 
     lines.mapInArrow(with_header, schema).write.mode("overwrite").text(path)
+
+
+from tallymatch.shipping import ship_with_tasks
+
+ship_with_tasks(__name__)
