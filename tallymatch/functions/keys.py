@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 # A payment reference (UTR) of the collecting bank: 'SBIN' at a word start,
 # then one or more ASCII word characters, longest run.
-BANK_UTR_PATTERN = r"\bSBIN[A-Za-z0-9_]+"
+BANK_UTR_PATTERN = r"(?<![A-Za-z0-9_])SBIN[A-Za-z0-9_]+"
 # Statement lines for transfers name the account right after this marker.
 TRANSFER_MARKER = "TRANSFER TO"
 
