@@ -7,10 +7,17 @@ rows.  Nothing here gathers the rows of one key into one task:
 * per-key facts (distinct counts, min/max for the conflict test, sums) are
   computed with ``groupBy`` aggregates, which combine map-side before the
   shuffle, so a hot key costs one partial row per input partition;
-* rows are related back to those facts with semi, anti or equi joins on the
-  key.  Spark broadcasts the small fact side when its runtime size is under
-  the broadcast threshold, and otherwise sort-merge joins, where adaptive
-  execution splits an oversized key partition of the row side.
+* a side is read once: its rows are first collapsed to distinct rows with
+  their multiplicity (a partial aggregate, so repeats of a hot key combine
+  map-side), and the conflict test, the clean rows and the quarantined rows
+  are all derived from that one aggregate, whose shuffle Spark reuses;
+* quarantined rows are regenerated from the multiplicities in bounded
+  chunks that are hash-spread over tasks, so a row repeated a billion times
+  neither builds a huge array nor lands in a single task;
+* rows are related back to per-key facts with semi, anti or equi joins on
+  the key.  Spark broadcasts the small fact side when its runtime size is
+  under the broadcast threshold, and otherwise sort-merge joins, where
+  adaptive execution splits an oversized key partition of the row side.
 
 Window functions partitioned by the key are deliberately avoided: they would
 sort every row of a hot key inside a single task.
@@ -35,12 +42,19 @@ from pyspark.sql.types import (
 from tallymatch.errors import RuleError
 from tallymatch.functions.money import MONEY_TYPE
 from tallymatch.operators.prepare import quote, require_columns
+from tallymatch.workdir import materialize as stage
 
 MERGE_TYPES = ("SUM", "UNIQUE")
 
 # Private helper column names; chosen so they cannot collide with input columns.
 _UID = "__tallymatch_uid"
 _VALID = "__tallymatch_valid"
+_N = "__tallymatch_n"
+_CHUNK = "__tallymatch_chunk"
+_I = "__tallymatch_i"
+
+# Largest number of copies one row of a repeat-expansion generates at once.
+REPEAT_CHUNK = 1 << 16
 
 
 def _c(name: str) -> Column:
@@ -68,6 +82,29 @@ def _sum_column(df: DataFrame, name: str, money_type: str) -> Column:
     return F.sum(value).alias(name)
 
 
+def count_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Distinct ``columns`` tuples with their multiplicity (NULLs group together)."""
+    return df.groupBy([_c(c) for c in columns]).agg(F.count(F.lit(1)).alias(_N))
+
+
+def repeat_rows(counted: DataFrame, columns: Sequence[str], count_col: str = _N) -> DataFrame:
+    """Each row of ``counted`` repeated ``count_col`` times, projected to ``columns``.
+
+    Copies are generated in chunks of at most :data:`REPEAT_CHUNK`, and the
+    chunks are hash-partitioned before expansion, so one very frequent row
+    is expanded by many tasks in parallel.
+    """
+    n = F.col(count_col).cast("long")
+    last_chunk = F.floor((n - 1) / F.lit(REPEAT_CHUNK)).cast("long")
+    chunks = counted.select(
+        *[_c(c) for c in columns], n.alias(_N), F.explode(F.sequence(F.lit(0).cast("long"), last_chunk)).alias(_CHUNK)
+    )
+    spread = chunks.repartition(*[_c(c) for c in columns], F.col(_CHUNK))
+    size = F.least(F.lit(REPEAT_CHUNK).cast("long"), F.col(_N) - F.col(_CHUNK) * F.lit(REPEAT_CHUNK))
+    expanded = spread.select("*", F.explode(F.sequence(F.lit(1).cast("long"), size)).alias(_I))
+    return expanded.select([_c(c) for c in columns])
+
+
 def merge_sum(
     df: DataFrame,
     keys: Sequence[str],
@@ -107,9 +144,25 @@ def conflicting_uids(df: DataFrame, uid: str, columns: Sequence[str] | str) -> D
     return stats.where(conflict).select(_UID)
 
 
+def _split_conflicts(
+    df: DataFrame, uid: str, columns: Sequence[str], materialize: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """(conflicting, clean) distinct rows of ``df`` with their multiplicity, from one aggregate."""
+    counted = count_rows(df, df.columns)
+    if materialize:
+        counted = stage(counted, "counted")
+    conflicts = conflicting_uids(counted, uid, columns)
+    return (
+        counted.join(conflicts, _uid_match(uid), "left_semi"),
+        counted.join(conflicts, _uid_match(uid), "left_anti"),
+    )
+
+
 def quarantine_conflicts(df: DataFrame, uid: str, columns: Sequence[str] | str) -> DataFrame:
     """Every row, repeats included, of a key with conflicting values in ``columns``."""
-    return df.join(conflicting_uids(df, uid, columns), _uid_match(uid), "left_semi")
+    columns = [columns] if isinstance(columns, str) else list(columns)
+    conflicting, _ = _split_conflicts(df, uid, columns)
+    return repeat_rows(conflicting, df.columns)
 
 
 def keep_consistent(df: DataFrame, uid: str, columns: Sequence[str] | str) -> DataFrame:
@@ -117,7 +170,9 @@ def keep_consistent(df: DataFrame, uid: str, columns: Sequence[str] | str) -> Da
 
     Together with :func:`quarantine_conflicts` it covers every key exactly once.
     """
-    return df.join(conflicting_uids(df, uid, columns), _uid_match(uid), "left_anti").distinct()
+    columns = [columns] if isinstance(columns, str) else list(columns)
+    _, clean = _split_conflicts(df, uid, columns)
+    return clean.select([_c(c) for c in df.columns])
 
 
 def merge_unique(df: DataFrame, uid: str, required: Sequence[str], column: str) -> DataFrame:
@@ -183,6 +238,7 @@ def merge_rows(
     required: Iterable[str],
     merge_types: Mapping[str, str] | None,
     money_type: str = MONEY_TYPE,
+    materialize: bool = False,
 ) -> tuple[DataFrame, DataFrame | None]:
     """Apply a side's SUM / UNIQUE rules; return ``(merged, quarantined)``.
 
@@ -192,6 +248,11 @@ def merge_rows(
     required columns, or, with no SUM column, deduplicated.  Output columns
     are the required ones, keys first and measures last.  An empty rule map
     leaves ``df`` untouched and quarantines nothing (``None``).
+
+    ``materialize=True`` writes the one aggregate every output derives from
+    (the SUM result, or the distinct rows with multiplicities under UNIQUE)
+    to the shared checkpoint folder, so that the input is read once however
+    many joins consume the outputs.
     """
     types = normalise_merge_types(merge_types)
     if not types:
@@ -211,22 +272,39 @@ def merge_rows(
     projected = df.select([_c(c) for c in required])
 
     if not unique:
-        return merge_sum(projected, keys, sums, money_type).select(order), None
+        merged = merge_sum(projected, keys, sums, money_type).select(order)
+        return (stage(merged, "merged") if materialize else merged), None
 
     if uid is None or uid not in required:
         raise RuleError(f"uniqueColumn_UID {uid!r} must be one of requiredColumns {required}")
     if uid in types:
         raise RuleError(f"uniqueColumn_UID {uid!r} cannot itself be merged")
-    conflicts = conflicting_uids(projected, uid, unique)
-    quarantined = projected.join(conflicts, _uid_match(uid), "left_semi").select(order)
-    clean = projected.join(conflicts, _uid_match(uid), "left_anti")
+    conflicting, clean = _split_conflicts(projected, uid, unique, materialize)
+    quarantined = repeat_rows(conflicting, keys + measures)
     if sums:
-        merged = merge_sum(clean, keys + unique, sums, money_type)
+        merged = clean.groupBy([_c(c) for c in keys + unique]).agg(
+            *[_weighted_sum(clean, m, money_type) for m in sums]
+        )
     else:
-        merged = clean.distinct()
+        merged = clean
     return merged.select(order), quarantined
 
 
+def _weighted_sum(counted: DataFrame, name: str, money_type: str) -> Column:
+    """SUM of a measure over distinct rows carrying their multiplicity."""
+    dt = counted.schema[name].dataType
+    value = _c(name)
+    if isinstance(dt, (StringType, FloatType, DoubleType)):
+        value = value.try_cast(money_type)
+        out_type = money_type
+    elif isinstance(dt, DecimalType):
+        out_type = dt
+    else:
+        out_type = None
+    total = F.sum(value * F.col(_N))
+    return (total.cast(out_type) if out_type is not None else total).alias(name)
+
+
 def empty_like(df: DataFrame, extra: Sequence[StructField] = ()) -> DataFrame:
     """An empty frame with ``df``'s schema plus ``extra`` fields."""
     schema = StructType(list(df.schema.fields) + list(extra))

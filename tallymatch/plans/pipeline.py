@@ -103,9 +103,9 @@ class PreparedSide:
 
 
 def consolidate_side(
-    df: DataFrame, sections: Mapping, side: int, money_type: str = MONEY_TYPE
+    df: DataFrame, sections: Mapping, side: int, money_type: str = MONEY_TYPE, materialize: bool = False
 ) -> PreparedSide:
-    """Merge stage of one side (A1-A5, P5, P6)."""
+    """Merge stage of one side: SUM / UNIQUE merges and conflict quarantine."""
     rule = side_rule(sections, "mergeRows", side)
     if not rule or not rule.get("columnMergeType"):
         return PreparedSide(df, None, False)
@@ -118,6 +118,7 @@ def consolidate_side(
         rule.get("requiredColumns") or [],
         rule.get("columnMergeType"),
         money_type,
+        materialize,
     )
     return PreparedSide(merged, quarantined, True)
 
@@ -137,12 +138,19 @@ def reconcile(
     right: DataFrame,
     rules: Mapping,
     money_type: str = MONEY_TYPE,
+    materialize: bool = True,
 ) -> Result:
     """Run a rule set over two sides; see the module docstring for the rule keys.
 
     ``money_type`` is the type SUM merges read text and floating measures as
     (exact ``decimal(28,6)`` by default; ``"double"`` reproduces
     floating-point sums).
+
+    Each consolidated side feeds several joins (matched rows, both sides'
+    exceptions).  With ``materialize`` (the default) it is written once to
+    the session's shared checkpoint folder, which runs one job per merged
+    side while building the plan; ``materialize=False`` keeps everything
+    lazy at the price of re-reading the inputs for every output.
     """
     sections = rule_sections(rules)
     labels = side_labels(sections)
@@ -150,7 +158,7 @@ def reconcile(
     sides = []
     for i, df in enumerate((left, right)):
         prepared = prepare_side(df, sections, i, labels[i])
-        sides.append(consolidate_side(prepared, sections, i, money_type))
+        sides.append(consolidate_side(prepared, sections, i, money_type, materialize))
     return match_policy(
         sides[0].merged,
         sides[1].merged,

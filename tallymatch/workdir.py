@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallymatch.errors import ReconciliationError
 
@@ -29,3 +29,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, *parts: str) -> str:
     """A fresh, unused folder path under the shared checkpoint folder."""
     return "/".join([checkpoint_root(spark), "tallymatch", *parts, uuid.uuid4().hex])
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet under a fresh shared folder and return it read back.
+
+    Used where one intermediate result feeds several joins: the plan above
+    it is computed once, its lineage is cut (a lost executor recomputes
+    nothing upstream), and readers get Parquet column pruning.  One job,
+    unlike ``DataFrame.checkpoint``, which computes an unpersisted plan
+    twice.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, "stage", label)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
