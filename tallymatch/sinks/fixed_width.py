@@ -60,9 +60,12 @@ def sink_fixed_width(df: DataFrame, path: str, widths: Sequence[int]) -> None:
     head = header_lines(df.columns, widths)
     schema = StructType([StructField(LINE, StringType(), True)])
 
+    arrow_schema = pa.schema([(LINE, pa.string())])
+
     def with_header(batches):
-        yield pa.RecordBatch.from_pydict({LINE: head}, schema=pa.schema([(LINE, pa.string())]))
-        yield from batches
+        yield pa.RecordBatch.from_pydict({LINE: head}, schema=arrow_schema)
+        for b in batches:
+            yield pa.RecordBatch.from_arrays([b.column(0)], schema=arrow_schema)
 
     lines.mapInArrow(with_header, schema).write.mode("overwrite").text(path)
 
