@@ -27,6 +27,22 @@ def book_reference(payment_type, account, reference) -> Column:
     return F.when(pt == "IFT", _col(account)).when(pt == "NEFT", _col(reference))
 
 
+def contains_marker(text, marker: str) -> Column:
+    """Whether ``text`` contains ``marker`` (case-sensitive)."""
+    return F.instr(_col(text), marker) > 0
+
+
+def extract_reference(text, pattern: str = BANK_UTR_PATTERN) -> Column:
+    """First match of ``pattern`` in ``text``; ``''`` when there is none."""
+    return F.regexp_extract(_col(text), pattern, 0)
+
+
+def token_after(text, marker: str = TRANSFER_MARKER) -> Column:
+    """The word after the first ``marker`` (up to any later one); NULL when absent."""
+    after_marker = F.get(F.split(_col(text), marker), 1)
+    return F.get(F.split(after_marker, r"\s+"), 1)
+
+
 def bank_reference(description) -> Column:
     """Payment reference named by a statement line.
 
@@ -34,9 +50,7 @@ def bank_reference(description) -> Column:
     other lines take the word after ``TRANSFER TO`` (NULL when absent).
     """
     d = _col(description)
-    after_marker = F.get(F.split(d, TRANSFER_MARKER), 1)
-    word = F.get(F.split(after_marker, r"\s+"), 1)
-    return F.when(F.instr(d, "NEFT") > 0, F.regexp_extract(d, BANK_UTR_PATTERN, 0)).otherwise(word)
+    return F.when(contains_marker(d, "NEFT"), extract_reference(d)).otherwise(token_after(d))
 
 
 def concat_names(*cols) -> Column:

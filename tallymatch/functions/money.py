@@ -31,3 +31,9 @@ def parse_plain_amount(c, money_type: str = MONEY_TYPE) -> Column:
 def add_plain_amounts(a, b, money_type: str = MONEY_TYPE) -> Column:
     """Sum of two plain-number texts; NULL when either one is not a number."""
     return (parse_plain_amount(a, money_type) + parse_plain_amount(b, money_type)).try_cast(money_type)
+
+
+def amounts_equal(text, number, money_type: str = MONEY_TYPE) -> Column:
+    """Amount text equal to a number, compared as numbers (``100`` equals ``100.0``; junk equals nothing)."""
+    other = F.col(number) if isinstance(number, str) else number
+    return parse_plain_amount(text, money_type) == other

@@ -3,6 +3,7 @@
 from tallymatch.operators.consolidate import (
     check_unique,
     conflicting_uids,
+    dedup_rows,
     distinct_per_uid,
     flag_valid,
     keep_consistent,
@@ -14,6 +15,7 @@ from tallymatch.operators.consolidate import (
 from tallymatch.operators.match import (
     match_policy,
     match_semi,
+    match_theta,
     tag_reason,
     union_exceptions,
     unmatched_left,
@@ -30,6 +32,7 @@ __all__ = [
     "blank_na_columns",
     "check_unique",
     "conflicting_uids",
+    "dedup_rows",
     "derive_columns",
     "distinct_per_uid",
     "flag_valid",
@@ -37,6 +40,7 @@ __all__ = [
     "keep_consistent",
     "match_policy",
     "match_semi",
+    "match_theta",
     "merge_rows",
     "merge_sum",
     "merge_unique",

@@ -52,6 +52,7 @@ _VALID = "__tallymatch_valid"
 _N = "__tallymatch_n"
 _CHUNK = "__tallymatch_chunk"
 _I = "__tallymatch_i"
+_CONFLICT = "__tallymatch_conflict"
 
 # Largest number of copies one row of a repeat-expansion generates at once.
 REPEAT_CHUNK = 1 << 16
@@ -147,14 +148,25 @@ def conflicting_uids(df: DataFrame, uid: str, columns: Sequence[str] | str) -> D
 def _split_conflicts(
     df: DataFrame, uid: str, columns: Sequence[str], materialize: bool = False
 ) -> tuple[DataFrame, DataFrame]:
-    """(conflicting, clean) distinct rows of ``df`` with their multiplicity, from one aggregate."""
+    """(conflicting, clean) distinct rows of ``df`` with their multiplicity, from one aggregate.
+
+    With ``materialize`` the distinct rows are written once together with a
+    conflict flag, and both results are filtered reads of that table.
+    """
     counted = count_rows(df, df.columns)
-    if materialize:
-        counted = stage(counted, "counted")
     conflicts = conflicting_uids(counted, uid, columns)
+    if not materialize:
+        return (
+            counted.join(conflicts, _uid_match(uid), "left_semi"),
+            counted.join(conflicts, _uid_match(uid), "left_anti"),
+        )
+    flagged = counted.join(conflicts.withColumn(_CONFLICT, F.lit(True)), _uid_match(uid), "left").select(
+        *[_c(c) for c in counted.columns], F.coalesce(F.col(_CONFLICT), F.lit(False)).alias(_CONFLICT)
+    )
+    tagged = stage(flagged, "counted")
     return (
-        counted.join(conflicts, _uid_match(uid), "left_semi"),
-        counted.join(conflicts, _uid_match(uid), "left_anti"),
+        tagged.where(F.col(_CONFLICT)).drop(_CONFLICT),
+        tagged.where(~F.col(_CONFLICT)).drop(_CONFLICT),
     )
 
 
@@ -175,6 +187,11 @@ def keep_consistent(df: DataFrame, uid: str, columns: Sequence[str] | str) -> Da
     return clean.select([_c(c) for c in df.columns])
 
 
+def dedup_rows(df: DataFrame) -> DataFrame:
+    """One row per distinct whole row (NULL equals NULL); partial aggregation combines copies map-side."""
+    return df.dropDuplicates()
+
+
 def merge_unique(df: DataFrame, uid: str, required: Sequence[str], column: str) -> DataFrame:
     """One row per distinct ``required`` tuple of keys whose ``column`` does not conflict."""
     merged, _ = merge_rows(df, uid, required, {column: "UNIQUE"})

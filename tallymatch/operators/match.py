@@ -42,6 +42,17 @@ def match_semi(left: DataFrame, right: DataFrame, cond) -> DataFrame:
     return left.alias(LEFT).join(right.alias(RIGHT), _condition(cond), "left_semi")
 
 
+def match_theta(left: DataFrame, right: DataFrame, cond) -> DataFrame:
+    """:func:`match_semi` for conditions beyond equality: an amount tolerance, a date range.
+
+    Keep at least one equality conjunct (the key) in ``cond``: Spark then
+    hash-partitions both sides on it and evaluates the rest per key.  A
+    condition without one, or an ``OR`` at the top, plans a nested-loop
+    join whose cost is the product of the two sides.
+    """
+    return match_semi(left, right, cond)
+
+
 def unmatched_left(left: DataFrame, right: DataFrame, cond, distinct: bool = True) -> DataFrame:
     """Side-1 rows with no partner, each distinct row once.
 

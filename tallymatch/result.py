@@ -65,3 +65,15 @@ class Result:
             .unionByName(project(self.unmatched_left, 1, left, F.col(REASON)))
             .unionByName(project(self.unmatched_right, 2, right, F.col(REASON)))
         )
+
+
+def summarize(stacked: DataFrame, amount: str = "AMOUNT") -> DataFrame:
+    """Audit table of a stacked result: rows and amount total per side and outcome.
+
+    ``outcome`` is ``matched`` for rows without a reason, else the reason.
+    """
+    outcome = F.coalesce(F.col(REASON), F.lit("matched"))
+    return stacked.groupBy("side", outcome.alias("outcome")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("row_count"),
+        F.sum(F.col(amount)).alias("amount_total"),
+    )
