@@ -32,14 +32,24 @@ BOOK_COLS = ["paymenttype", "receiptamount", "transactionref", "Account_No"]
 BANK_COLS = ["Description", "Debit"]
 
 
+@pytest.fixture(params=["ansi", "legacy"])
+def session(request, spark):
+    """The shared session, and a child session with ANSI mode off (the parent is not changed)."""
+    if request.param == "ansi":
+        return spark
+    legacy = spark.newSession()
+    legacy.conf.set("spark.sql.ansi.enabled", "false")
+    return legacy
+
+
 def book_bank_result(spark, **kw):
     return reconcile(
         text_frame(spark, BOOK_COLS, BOOK), text_frame(spark, BANK_COLS, BANK), book_bank.rules(), **kw
     )
 
 
-def test_book_against_bank(spark):
-    result = book_bank_result(spark)
+def test_book_against_bank(session):
+    result = book_bank_result(session)
     assert rows_of(result.matched) == {("SBIN001", D("1500")): 1, ("30001", D("2000")): 1, ("", D("5")): 1}
     assert rows_of(result.unmatched_left) == {
         ("SBIN002", D("75"), UNMATCHED): 1,
@@ -49,11 +59,8 @@ def test_book_against_bank(spark):
     assert result.unmatched_right.count() == 0
 
 
-def test_book_against_bank_without_ansi(spark):
-    legacy = spark.newSession()
-    legacy.conf.set("spark.sql.ansi.enabled", "false")
-    result = book_bank_result(legacy, materialize=False)
-    assert rows_of(result.matched) == {("SBIN001", D("1500")): 1, ("30001", D("2000")): 1, ("", D("5")): 1}
+def test_session_settings_are_left_alone(spark, session):
+    book_bank_result(session)
     assert spark.conf.get("spark.sql.ansi.enabled") != "false"
 
 
@@ -68,10 +75,10 @@ PAYABLES = [
 ]
 
 
-def test_payouts(spark):
+def test_payouts(session):
     result = reconcile(
-        text_frame(spark, ["BENEFICIARY_NAME", "AMOUNT"], PAYOUTS),
-        text_frame(spark, ["MERCHANT_BENE", "CUSTOMER_BENE", "MERCHANT_PAYABLE", "CUSTOMER_PAYABLE"], PAYABLES),
+        text_frame(session, ["BENEFICIARY_NAME", "AMOUNT"], PAYOUTS),
+        text_frame(session, ["MERCHANT_BENE", "CUSTOMER_BENE", "MERCHANT_PAYABLE", "CUSTOMER_PAYABLE"], PAYABLES),
         payouts.rules(),
     )
     assert rows_of(result.matched) == {("Acme", "300"): 1, ("Gamma", "70"): 1}
@@ -101,8 +108,8 @@ def loans_result(spark, **kw):
     )
 
 
-def test_loans(spark):
-    result = loans_result(spark)
+def test_loans(session):
+    result = loans_result(session)
     assert rows_of(result.matched) == {("L1", D("10000")): 1, ("L3", D("700")): 1}
     assert rows_of(result.unmatched_left) == {
         ("L2", D("5000"), UNMATCHED): 1,
