@@ -72,6 +72,21 @@ def test_csv_files_parse_like_a_csv_reader(spark):
     assert df.where(F.col("Description").contains("\r\n")).count() == 1
 
 
+def test_ragged_files_fall_back_and_both_readers_agree(spark):
+    from tallymatch.sources.csv_files import _arrow_file, _python_file
+
+    columns = ["Txn_Date", "Description", "Debit"]
+    index = {c: i for i, c in enumerate(columns)}
+    arrow_cols, n = _arrow_file(STATEMENT_A, "a.csv", columns, index)
+    py_cols, m = _python_file(STATEMENT_A, columns, index)
+    assert n == m == 4
+    assert [c.to_pylist() for c in arrow_cols] == py_cols
+    # made-up file with a short row and a long row
+    ragged = b"a,b\r\n1\r\n2,3,4\r\n,\r\n"
+    df = parse_csv_files(listing(spark, {"/in/r/R.csv": ragged}), with_path=False)
+    assert sorted(map(tuple, df.collect()), key=str) == sorted([("1", None), ("2", "3"), (None, None)], key=str)
+
+
 def test_load_side_selects_by_prefix_and_names_missing_columns(spark):
     files = {
         "/in/a/Bank-Data-1.csv": STATEMENT_A,
