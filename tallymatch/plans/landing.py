@@ -60,14 +60,17 @@ def parse_workbook_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_workbook_sheet(files, PORTFOLIO_SHEET, PORTFOLIO_SHEET_COLUMNS)
 
 
-def reconcile_inbox(inbox: DataFrame, rules: dict) -> Result:
-    """Read both sides of ``rules`` from an inbox listing and reconcile them (lazy)."""
+def reconcile_inbox(inbox: DataFrame, rules: dict, **options) -> Result:
+    """Read both sides of ``rules`` from an inbox listing and reconcile them.
+
+    ``options`` go to :func:`~tallymatch.plans.pipeline.reconcile`.
+    """
     sides = []
     for i, (prefix, sheet) in enumerate(side_prefixes(rules)):
         checks = list((rules.get("validationRules") or {}).values())
         required = (checks[i] or {}).get("checkColumns") if i < len(checks) and checks[i] else None
         sides.append(load_side(inbox, prefix, sheet, required))
-    return reconcile(sides[0], sides[1], rules)
+    return reconcile(sides[0], sides[1], rules, **options)
 
 
 def _run(spark: SparkSession, tables_dir: str, rules: dict, job: str, out_dir: str | None) -> Result:
