@@ -21,7 +21,6 @@ from tallymatch.operators.consolidate import (
     quarantine_conflicts,
 )
 from tallymatch.operators.match import tag_reason
-from tallymatch.operators.prepare import keep_columns
 from tallymatch.operators.reasons import CONFLICT
 from tallymatch.plans.pipeline import prepare_side, reconcile
 from tallymatch.plans.rules import load_rules
@@ -117,11 +116,3 @@ def union_exceptions_payouts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Side-1 exception report: quarantined payouts and payouts without a matching payable."""
     result = reconcile_payouts(read_table(spark, tables_dir, PAYOUTS), read_table(spark, tables_dir, PAYABLES))
     return result.unmatched_left.select(NAME, AMOUNT, REASON)
-
-
-def required_payable_columns() -> list[str]:
-    return list(rules()["validationRules"]["payables"]["checkColumns"])
-
-
-def payables_required(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return keep_columns(read_table(spark, tables_dir, PAYABLES), required_payable_columns(), table=PAYABLES)

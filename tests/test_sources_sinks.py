@@ -186,3 +186,14 @@ def test_fixed_width_report_pads_never_cuts_and_blanks_nulls(spark, scratch):
         if os.path.getsize(part):
             head = open(part, encoding="utf-8").read().split("\n")
             assert head[0] == "ID   NOTE" and head[1] == "-" * 9
+
+
+def test_side_listing_filters_files_while_listing(spark, scratch):
+    from tallymatch.sources.landing import read_side_listing
+
+    os.makedirs(f"{scratch}/inbox/d1")
+    for name in ("Book-Data-SBI-1.csv", "Book-Data-SBI-2.xlsx", "Bank-Data-SBI-1.csv", "Book-Data-SBI-3.txt"):
+        with open(f"{scratch}/inbox/d1/{name}", "wb") as fh:
+            fh.write(b"a\n1\n")
+    got = sorted(r.path.rsplit("/", 1)[-1] for r in read_side_listing(spark, f"{scratch}/inbox", "Book-Data-SBI").collect())
+    assert got == ["Book-Data-SBI-1.csv", "Book-Data-SBI-2.xlsx"]
