@@ -33,6 +33,7 @@ from tallymatch.operators.consolidate import merge_rows
 from tallymatch.operators.match import match_policy
 from tallymatch.operators.prepare import blank_na_columns, derive_columns, keep_columns
 from tallymatch.result import Result
+from tallymatch.workdir import has_checkpoint_root
 
 SECTIONS = ("fileFormat", "validationRules", "transformationRules", "mergeRows", "matchingRules")
 
@@ -138,7 +139,7 @@ def reconcile(
     right: DataFrame,
     rules: Mapping,
     money_type: str = MONEY_TYPE,
-    materialize: bool = True,
+    materialize: bool | None = None,
 ) -> Result:
     """Run a rule set over two sides; see the module docstring for the rule keys.
 
@@ -147,14 +148,17 @@ def reconcile(
     floating-point sums).
 
     Each consolidated side feeds several joins (matched rows, both sides'
-    exceptions).  With ``materialize`` (the default) it is written once to
-    the session's shared checkpoint folder, which runs one job per merged
-    side while building the plan; ``materialize=False`` keeps everything
-    lazy at the price of re-reading the inputs for every output.
+    exceptions).  With ``materialize`` it is written once to the session's
+    shared checkpoint folder (``spark.checkpoint.dir``), which runs one job
+    per merged side while building the plan; ``materialize=False`` keeps
+    everything lazy at the price of re-reading the inputs for every output.
+    By default sides are materialized when that folder is configured.
     """
     sections = rule_sections(rules)
     labels = side_labels(sections)
     cond, policies = match_settings(sections)
+    if materialize is None:
+        materialize = has_checkpoint_root(left.sparkSession)
     sides = []
     for i, df in enumerate((left, right)):
         prepared = prepare_side(df, sections, i, labels[i])

@@ -16,6 +16,11 @@ from tallymatch.errors import ReconciliationError
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
+def has_checkpoint_root(spark: SparkSession) -> bool:
+    """Whether the session names a shared checkpoint folder."""
+    return bool(spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir())
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session."""
     root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
