@@ -1,6 +1,7 @@
 """Command line: run one reconciliation described by a rule file.
 
-    spark-submit -m tallymatch --rules rules.yml --inbox s3://bucket/inbox/ --out s3://bucket/recon/run-1
+    spark-submit --py-files tallymatch.zip tallymatch/__main__.py \
+    --rules rules.yml --inbox s3://bucket/inbox/ --out s3://bucket/recon/run-1
     python -m tallymatch --rules rules.yml --left book.csv --right bank.csv --out /data/recon/run-1
 
 Sides come either from an inbox folder (files picked by the rule set's

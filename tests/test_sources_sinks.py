@@ -197,3 +197,44 @@ def test_side_listing_filters_files_while_listing(spark, scratch):
             fh.write(b"a\n1\n")
     got = sorted(r.path.rsplit("/", 1)[-1] for r in read_side_listing(spark, f"{scratch}/inbox", "Book-Data-SBI").collect())
     assert got == ["Book-Data-SBI-1.csv", "Book-Data-SBI-2.xlsx"]
+
+
+def test_workbook_styles_date_systems_booleans_and_rich_text(spark):
+    import io as _io
+    import zipfile
+
+    ns = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+    rns = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+    styles = (
+        f'<styleSheet xmlns="{ns}"><numFmts count="2"><numFmt numFmtId="164" formatCode="dd/mm/yyyy"/>'
+        '<numFmt numFmtId="165" formatCode="&quot;Rs&quot;#,##0.00"/></numFmts>'
+        '<cellXfs count="3"><xf numFmtId="0"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs></styleSheet>'
+    )
+    sheet = (
+        f'<worksheet xmlns="{ns}"><sheetData>'
+        '<row r="1"><c t="s"><v>0</v></c><c t="inlineStr"><is><t>When</t></is></c>'
+        '<c t="inlineStr"><is><t>Paid</t></is></c><c t="inlineStr"><is><t>Flag</t></is></c></row>'
+        '<row r="2"><c t="s"><v>1</v></c><c s="1"><v>0</v></c><c s="2"><v>1234.5</v></c><c t="b"><v>1</v></c></row>'
+        '<row r="4"><c r="D4" t="b"><v>0</v></c></row>'
+        "</sheetData></worksheet>"
+    )
+    # shared strings: a plain one and a rich-text one split into runs
+    sst = f'<sst xmlns="{ns}"><si><t>Name</t></si><si><r><t>Ac</t></r><r><t>me</t></r></si></sst>'
+    buf = _io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as z:
+        z.writestr("xl/workbook.xml", f'<workbook xmlns="{ns}" xmlns:r="{rns}"><workbookPr date1904="1"/>'
+                   '<sheets><sheet name="S" sheetId="1" r:id="rId1"/></sheets></workbook>')
+        z.writestr("xl/_rels/workbook.xml.rels",
+                   '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+                   '<Relationship Id="rId1" Type="worksheet" Target="/xl/worksheets/one.xml"/></Relationships>')
+        z.writestr("xl/worksheets/one.xml", sheet)
+        z.writestr("xl/styles.xml", styles)
+        z.writestr("xl/sharedStrings.xml", sst)
+    rows = read_workbook_sheet(listing(spark, {"/in/w/W.xlsx": buf.getvalue()})).collect()
+    got = {r.row_number: (r.Name, r.When, r.Paid, r.Flag) for r in rows}
+    assert got == {2: ("Acme", "1904-01-01", "1234.5", "TRUE"), 4: ("", "", "", "FALSE")}
+
+
+def test_a_workbook_that_is_not_a_zip_fails_naming_it(spark):
+    with pytest.raises(Exception, match="Broken.xlsx"):
+        read_workbook_sheet(listing(spark, {"/in/w/Broken.xlsx": b"not a zip"}), "S", ["A"]).collect()
