@@ -7,10 +7,12 @@ rows.  Nothing here gathers the rows of one key into one task:
 * per-key facts (distinct counts, min/max for the conflict test, sums) are
   computed with ``groupBy`` aggregates, which combine map-side before the
   shuffle, so a hot key costs one partial row per input partition;
-* a side is read once: its rows are first collapsed to distinct rows with
-  their multiplicity (a partial aggregate, so repeats of a hot key combine
-  map-side), and the conflict test, the clean rows and the quarantined rows
-  are all derived from that one aggregate, whose shuffle Spark reuses;
+* a UNIQUE side is first collapsed to distinct rows with their multiplicity
+  (a partial aggregate, so repeats of a hot key combine map-side), and the
+  conflict test, the clean rows and the quarantined rows all derive from
+  that aggregate.  With ``materialize`` it is written once with a conflict
+  flag and the input is read once; lazily, Catalyst may push the key joins
+  below the aggregate and read the input again per output;
 * quarantined rows are regenerated from the multiplicities in bounded
   chunks that are hash-spread over tasks, so a row repeated a billion times
   neither builds a huge array nor lands in a single task;

@@ -61,9 +61,17 @@ def validate_required_columns(spark: SparkSession, tables_dir: str, fail: bool =
 
 def _job_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     jobs = {
-        "book_vs_bank": book_bank.recon_book_vs_bank(spark, tables_dir),
-        "payouts": payouts.recon_payouts(spark, tables_dir),
-        "loans": loans.recon_loans(spark, tables_dir),
+        "book_vs_bank": book_bank.reconcile_book_bank(
+            read_table(spark, tables_dir, book_bank.BOOK), read_table(spark, tables_dir, book_bank.BANK)
+        ).stacked(book_bank.OUTPUT_NAMES),
+        "payouts": payouts.stack_payouts(
+            payouts.reconcile_payouts(
+                read_table(spark, tables_dir, payouts.PAYOUTS), read_table(spark, tables_dir, payouts.PAYABLES)
+            )
+        ),
+        "loans": loans.reconcile_loans(
+            read_table(spark, tables_dir, loans.LOANS), read_table(spark, tables_dir, loans.PORTFOLIO)
+        ).stacked(loans.OUTPUT_NAMES),
     }
     frames = [df.select(F.lit(job).alias("job"), "side", "AMOUNT", REASON) for job, df in jobs.items()]
     out = frames[0]

@@ -19,7 +19,7 @@ from tallymatch.operators.reasons import UNMATCHED
 from tallymatch.plans.pipeline import consolidate_side, prepare_side, reconcile
 from tallymatch.plans.rules import load_rules
 from tallymatch.result import Result
-from tallymatch.sinks.csv_sink import read_results, sink_results
+from tallymatch.sinks.csv_sink import publish, read_results, sink_results
 from tallymatch.sources.tables import read_table
 from tallymatch.workdir import new_run_dir
 
@@ -170,21 +170,21 @@ def reconcile_book_bank(book: DataFrame, bank: DataFrame, rule_set: dict | None
     return reconcile(book, bank, rule_set or rules(), **kw)
 
 
-def _run(spark: SparkSession, tables_dir: str, rule_set: dict, out_dir: str | None, **kw) -> DataFrame:
+def _run(spark: SparkSession, tables_dir: str, rule_set: dict, job: str, out_dir: str | None, **kw) -> DataFrame:
     book, bank = _tables(spark, tables_dir)
     result = reconcile_book_bank(book, bank, rule_set, **kw)
-    if out_dir is not None:
-        sink_results(result, out_dir)
-    return result.stacked(OUTPUT_NAMES)
+    return publish(result, job, out_dir).stacked(OUTPUT_NAMES)
 
 
 def recon_book_vs_bank(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Book totals the statement confirms (reason NULL) and those it does not.
 
-    Columns ``side, TRANSACTION_REF, AMOUNT, reason``.  With ``out_dir`` the
-    three result folders are also written there as CSV.
+    Columns ``side, TRANSACTION_REF, AMOUNT, reason``.  Like every
+    reconciliation job here it writes its three result folders as CSV (to
+    ``out_dir``, or a fresh folder under the shared checkpoint folder) and
+    returns the rows read back from them.
     """
-    return _run(spark, tables_dir, rules(), out_dir)
+    return _run(spark, tables_dir, rules(), "recon_book_vs_bank", out_dir)
 
 
 def recon_book_vs_bank_double(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -197,14 +197,14 @@ def recon_book_vs_bank_double(spark: SparkSession, tables_dir: str, out_dir: str
     for side in ("book", "bank"):
         create = r["transformationRules"][side]["createColumns"]
         create["AMOUNT"] = create["AMOUNT"].replace("DECIMAL(28,6)", "DOUBLE")
-    return _run(spark, tables_dir, r, out_dir, money_type="double")
+    return _run(spark, tables_dir, r, "recon_book_vs_bank_double", out_dir, money_type="double")
 
 
 def recon_book_vs_bank_tolerance(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The job with a one-paisa amount tolerance in the match condition."""
     r = rules()
     r["matchingRules"]["matchCondition"] = TOLERANCE_CONDITION
-    return _run(spark, tables_dir, r, out_dir)
+    return _run(spark, tables_dir, r, "recon_book_vs_bank_tolerance", out_dir)
 
 
 def recon_book_vs_bank_strict_keys(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -214,7 +214,7 @@ def recon_book_vs_bank_strict_keys(spark: SparkSession, tables_dir: str, out_dir
         r["transformationRules"][side]["createColumns"]["TRANSACTION_REF"] = (
             "nullif(" + r["transformationRules"][side]["createColumns"]["TRANSACTION_REF"] + ", '')"
         )
-    return _run(spark, tables_dir, r, out_dir)
+    return _run(spark, tables_dir, r, "recon_book_vs_bank_strict_keys", out_dir)
 
 
 def recon_book_vs_bank_unmerged(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -223,9 +223,7 @@ def recon_book_vs_bank_unmerged(spark: SparkSession, tables_dir: str, out_dir: s
     bank = derive_bank_keys(spark, tables_dir).select(*OUTPUT_NAMES)
     r = {"matchingRules": {"matchCondition": _condition(), "fileMatchType": {"book": "ALL", "bank": "ALL"}}}
     result = reconcile(book, bank, r)
-    if out_dir is not None:
-        sink_results(result, out_dir)
-    return result.stacked(OUTPUT_NAMES)
+    return publish(result, "recon_book_vs_bank_unmerged", out_dir).stacked(OUTPUT_NAMES)
 
 
 def write_recon_outputs(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -22,7 +22,7 @@ from tallymatch.operators.reasons import CONFLICT
 from tallymatch.plans.pipeline import consolidate_side, prepare_side, reconcile
 from tallymatch.plans.rules import load_rules
 from tallymatch.result import Result
-from tallymatch.sinks.csv_sink import sink_results
+from tallymatch.sinks.csv_sink import publish
 from tallymatch.sinks.fixed_width import fixed_width_lines, sink_fixed_width
 from tallymatch.sources.tables import read_table
 
@@ -95,23 +95,25 @@ def reconcile_loans(loans: DataFrame, portfolio: DataFrame, rule_set: dict | Non
     return reconcile(loans, portfolio, rule_set or rules())
 
 
-def _run(spark: SparkSession, tables_dir: str, rule_set: dict, out_dir: str | None) -> DataFrame:
+def _run(spark: SparkSession, tables_dir: str, rule_set: dict, job: str, out_dir: str | None) -> DataFrame:
     result = reconcile_loans(read_table(spark, tables_dir, LOANS), read_table(spark, tables_dir, PORTFOLIO), rule_set)
-    if out_dir is not None:
-        sink_results(result, out_dir)
-    return result.stacked(OUTPUT_NAMES)
+    return publish(result, job, out_dir).stacked(OUTPUT_NAMES)
 
 
 def recon_loans(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Loans against the portfolio: ``side, LOAN_ID, AMOUNT, reason``; partner-only loans not reported."""
-    return _run(spark, tables_dir, rules(), out_dir)
+    """Loans against the portfolio: ``side, LOAN_ID, AMOUNT, reason``; partner-only loans not reported.
+
+    Writes the three result folders (the partner side's holds only
+    quarantined rows) and returns the rows read back from them.
+    """
+    return _run(spark, tables_dir, rules(), "recon_loans", out_dir)
 
 
 def recon_loans_both_sides_all(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The loans job with partner loans the lender's file does not support also reported."""
     r = rules()
     r["matchingRules"]["fileMatchType"]["portfolio"] = "ALL"
-    return _run(spark, tables_dir, r, out_dir)
+    return _run(spark, tables_dir, r, "recon_loans_both_sides_all", out_dir)
 
 
 def export_fixed_width(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -120,7 +122,8 @@ def export_fixed_width(spark: SparkSession, tables_dir: str, out_dir: str | None
     With ``out_dir`` the report is also written as text part files, each
     led by the header and dashed rule.
     """
-    rows = recon_loans(spark, tables_dir).select("LOAN_ID", F.col("AMOUNT").cast("string").alias("AMOUNT"), "reason")
+    result = reconcile_loans(read_table(spark, tables_dir, LOANS), read_table(spark, tables_dir, PORTFOLIO))
+    rows = result.stacked(OUTPUT_NAMES).select("LOAN_ID", F.col("AMOUNT").cast("string").alias("AMOUNT"), "reason")
     if out_dir is not None:
         sink_fixed_width(rows, out_dir, REPORT_WIDTHS)
     return fixed_width_lines(rows, REPORT_WIDTHS)

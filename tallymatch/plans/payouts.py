@@ -25,7 +25,7 @@ from tallymatch.operators.reasons import CONFLICT
 from tallymatch.plans.pipeline import prepare_side, reconcile
 from tallymatch.plans.rules import load_rules
 from tallymatch.result import REASON, Result
-from tallymatch.sinks.csv_sink import sink_results
+from tallymatch.sinks.csv_sink import publish
 from tallymatch.sources.tables import read_table
 
 PAYOUTS = "bank_payouts"
@@ -105,11 +105,12 @@ def stack_payouts(result: Result) -> DataFrame:
 
 
 def recon_payouts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Payouts reconciled against summed payables, exceptions of both sides included."""
+    """Payouts reconciled against summed payables, exceptions of both sides included.
+
+    Writes the three result folders and returns the rows read back from them.
+    """
     result = reconcile_payouts(read_table(spark, tables_dir, PAYOUTS), read_table(spark, tables_dir, PAYABLES))
-    if out_dir is not None:
-        sink_results(result, out_dir)
-    return stack_payouts(result)
+    return stack_payouts(publish(result, "recon_payouts", out_dir))
 
 
 def union_exceptions_payouts(spark: SparkSession, tables_dir: str) -> DataFrame:

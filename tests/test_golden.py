@@ -276,3 +276,16 @@ def test_legacy_rule_files_run_unchanged_in_a_non_ansi_session(spark):
     result = reconcile(book, bank, LEGACY_RULES, money_type="double")
     assert rows_of(result.matched, "TRANSACTION_REF") == {("SBIN001",): 1, ("30001",): 1, ("",): 1}
     assert result.unmatched_left.count() == 3
+
+
+def test_loans_job_writes_its_folders_and_returns_what_it_wrote(spark, sf_small, scratch):
+    import glob
+
+    rows = loans.recon_loans(spark, sf_small, out_dir=f"{scratch}/loans")
+    assert sorted(p.rsplit("/", 1)[-1] for p in glob.glob(f"{scratch}/loans/*")) == [
+        "matchedDF", "unmatchedDF_1", "unmatchedDF_2"]
+    side2 = {r.reason for r in rows.where("side = 2").collect()}
+    assert side2 <= {CONFLICT}
+    written = "".join(open(p, encoding="utf-8").read() for p in glob.glob(f"{scratch}/loans/unmatchedDF_2/part-*"))
+    assert written.splitlines()[0] == "Loan_Reference,Loan_Amount,reason"
+    assert all(line.endswith(CONFLICT) for line in written.splitlines()[1:] if not line.startswith("Loan_Reference"))
