@@ -26,6 +26,11 @@ JOB_TABLES = {
 }
 
 
+# Rule sets the generic engine runs over the shared tables: the jobs above
+# plus payouts matched per beneficiary account.
+GENERIC_JOB_TABLES = {**JOB_TABLES, "payouts_by_account": ("bank_payouts", "loan_payables")}
+
+
 def required_columns() -> dict[str, list[str]]:
     """Columns each input table must carry for the bundled jobs, from their validation rules."""
     out: dict[str, list[str]] = {}
@@ -113,7 +118,7 @@ def run_rules(left: DataFrame, right: DataFrame, rules: Mapping, job: str = "rec
 def recon_rules_generic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every bundled rule set run through the generic engine over its tables, stacked by job."""
     frames = []
-    for job, (left, right) in JOB_TABLES.items():
+    for job, (left, right) in GENERIC_JOB_TABLES.items():
         rules = rule_sections(load_rules(job))
         frames.append(
             run_rules(read_table(spark, tables_dir, left), read_table(spark, tables_dir, right), rules, job)

@@ -117,3 +117,17 @@ def union_exceptions_payouts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Side-1 exception report: quarantined payouts and payouts without a matching payable."""
     result = reconcile_payouts(read_table(spark, tables_dir, PAYOUTS), read_table(spark, tables_dir, PAYABLES))
     return result.unmatched_left.select(NAME, AMOUNT, REASON)
+
+
+def recon_payouts_by_account(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Successful payouts against payables per beneficiary and account.
+
+    Columns ``side, BENEFICIARY_NAME, ACCOUNT, AMOUNT, reason``.  Side 1 sums
+    the beneficiary's successful payouts per account; side 2 sums payables
+    per beneficiary, quarantining a beneficiary whose payables name two
+    accounts.  Writes the three result folders and returns what it wrote.
+    """
+    result = reconcile(
+        read_table(spark, tables_dir, PAYOUTS), read_table(spark, tables_dir, PAYABLES), load_rules("payouts_by_account")
+    )
+    return publish(result, "recon_payouts_by_account", out_dir).stacked([NAME, "ACCOUNT", AMOUNT])

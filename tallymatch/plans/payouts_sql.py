@@ -86,3 +86,38 @@ GROUP BY BENEFICIARY_NAME, BENE_ACCOUNT_NO
 UNION ALL
 SELECT BENEFICIARY_NAME, BENE_ACCOUNT_NO, AMOUNT, {CONFLICT} FROM rows r
 WHERE EXISTS (SELECT 1 FROM conflicted c WHERE c.BENEFICIARY_NAME IS NOT DISTINCT FROM r.BENEFICIARY_NAME)"""
+
+RECON_PAYOUTS_BY_ACCOUNT_SQL = f"""WITH
+paid AS (
+  SELECT CASE WHEN BENEFICIARY_NAME = 'NA' THEN '' ELSE BENEFICIARY_NAME END AS BENEFICIARY_NAME,
+         CASE WHEN BENEFICIARY_ACCOUNT = 'NA' THEN '' ELSE BENEFICIARY_ACCOUNT END AS BENEFICIARY_ACCOUNT,
+         CASE WHEN STATUS = 'SUCCESS'
+              THEN TRY_CAST(trim(replace(CASE WHEN AMOUNT = 'NA' THEN '' ELSE AMOUNT END, ',', '')) AS DECIMAL(28,6))
+         END AS AMOUNT
+  FROM bank_payouts
+),
+paid_totals AS (
+  SELECT BENEFICIARY_NAME, BENEFICIARY_ACCOUNT, CAST(SUM(AMOUNT) AS DECIMAL(28,6)) AS AMOUNT
+  FROM paid GROUP BY BENEFICIARY_NAME, BENEFICIARY_ACCOUNT
+), {payables_cte("BENE_ACCOUNT_NO")},
+rows AS (SELECT BENEFICIARY_NAME, BENE_ACCOUNT_NO, AMOUNT FROM payables),
+conflicted AS (
+  SELECT BENEFICIARY_NAME FROM rows GROUP BY BENEFICIARY_NAME HAVING COUNT(DISTINCT BENE_ACCOUNT_NO) > 1
+),
+owed AS (
+  SELECT BENEFICIARY_NAME, BENE_ACCOUNT_NO, CAST(SUM(AMOUNT) AS DECIMAL(28,6)) AS AMOUNT FROM rows r
+  WHERE NOT EXISTS (SELECT 1 FROM conflicted c WHERE c.BENEFICIARY_NAME IS NOT DISTINCT FROM r.BENEFICIARY_NAME)
+  GROUP BY BENEFICIARY_NAME, BENE_ACCOUNT_NO
+)
+SELECT 1 AS side, BENEFICIARY_NAME, BENEFICIARY_ACCOUNT AS ACCOUNT, AMOUNT,
+       CASE WHEN EXISTS (SELECT 1 FROM owed o WHERE o.BENEFICIARY_NAME = p.BENEFICIARY_NAME
+                         AND o.BENE_ACCOUNT_NO = p.BENEFICIARY_ACCOUNT AND o.AMOUNT = p.AMOUNT)
+            THEN NULL ELSE 'Match not Found' END AS reason
+FROM paid_totals p
+UNION ALL
+SELECT 2, BENEFICIARY_NAME, BENE_ACCOUNT_NO, AMOUNT, {CONFLICT} FROM rows r
+WHERE EXISTS (SELECT 1 FROM conflicted c WHERE c.BENEFICIARY_NAME IS NOT DISTINCT FROM r.BENEFICIARY_NAME)
+UNION ALL
+SELECT 2, BENEFICIARY_NAME, BENE_ACCOUNT_NO, AMOUNT, 'Match not Found' FROM owed o
+WHERE NOT EXISTS (SELECT 1 FROM paid_totals p WHERE o.BENEFICIARY_NAME = p.BENEFICIARY_NAME
+                  AND o.BENE_ACCOUNT_NO = p.BENEFICIARY_ACCOUNT AND o.AMOUNT = p.AMOUNT)"""

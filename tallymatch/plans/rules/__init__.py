@@ -10,7 +10,7 @@ import yaml
 
 from tallymatch.plans.pipeline import rule_sections
 
-NAMES = ("book_vs_bank", "payouts", "loans")
+NAMES = ("book_vs_bank", "payouts", "loans", "payouts_by_account")
 
 
 @lru_cache(maxsize=None)

@@ -38,6 +38,7 @@ CASES = {
     "merge_rows_payables_multi": (payouts.merge_rows_payables_multi, payouts_sql.MERGE_ROWS_PAYABLES_MULTI_SQL),
     "recon_payouts": (payouts.recon_payouts, payouts_sql.RECON_PAYOUTS_SQL),
     "union_exceptions_payouts": (payouts.union_exceptions_payouts, payouts_sql.UNION_EXCEPTIONS_PAYOUTS_SQL),
+    "recon_payouts_by_account": (payouts.recon_payouts_by_account, payouts_sql.RECON_PAYOUTS_BY_ACCOUNT_SQL),
     "parse_loan_amounts": (loans.parse_loan_amounts, loans_sql.PARSE_LOAN_AMOUNTS_SQL),
     "check_unique_loan_file": (loans.check_unique_loan_file, loans_sql.CHECK_UNIQUE_LOAN_FILE_SQL),
     "check_unique_portfolio": (loans.check_unique_portfolio, loans_sql.CHECK_UNIQUE_PORTFOLIO_SQL),
