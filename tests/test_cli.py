@@ -24,3 +24,21 @@ def test_cli_reconciles_two_csv_files(spark, scratch, capsys):
         "matchedDF", "unmatchedDF_1", "unmatchedDF_2"]
     printed = capsys.readouterr().out
     assert "matched" in printed and "Match not Found" in printed
+
+
+def test_cli_reconciles_an_inbox_folder(spark, scratch, capsys):
+    # made-up inbox: two book files in dated folders, one statement file, one unrelated file
+    files = {
+        "2026-11-01/Book-Data-SBI-1.csv": 'paymenttype,receiptamount,transactionref,Account_No\r\nNEFT,"1,000.50",SBIN001,NA\r\n',
+        "2026-11-02/Book-Data-SBI-2.csv": "paymenttype,receiptamount,transactionref,Account_No\r\nNEFT,499.50,SBIN001,NA\r\n",
+        "2026-11-02/Bank-Data-SBI-1.csv": 'Description,Debit\r\nTO NEFT UTR SBIN001 ACME,"1,500.00"\r\n',
+        "2026-11-02/README-1.txt": "not data\n",
+    }
+    for rel, text in files.items():
+        os.makedirs(os.path.dirname(f"{scratch}/inbox/{rel}"), exist_ok=True)
+        with open(f"{scratch}/inbox/{rel}", "w", encoding="utf-8", newline="") as fh:
+            fh.write(text)
+    code = main(["--rules", f"{RULES}/book_vs_bank.yml", "--inbox", f"{scratch}/inbox", "--out", f"{scratch}/out"])
+    assert code == 0
+    printed = capsys.readouterr().out
+    assert "matched" in printed and "1500.000000" in printed

@@ -83,3 +83,25 @@ def test_partitioning_and_row_order_change_nothing(spark, rows, parts):
     b_m, b_q = merge_rows(shuffled, *spec)
     assert Counter(map(tuple, a_m.collect())) == Counter(map(tuple, b_m.collect()))
     assert Counter(map(tuple, a_q.collect())) == Counter(map(tuple, b_q.collect()))
+
+
+@SLOW
+@given(left=ROWS, right=ROWS, unique=st.booleans())
+def test_every_consolidated_row_is_matched_or_reported_never_both(spark, left, right, unique):
+    from tallymatch.plans.pipeline import reconcile
+
+    kind = "UNIQUE" if unique else "SUM"
+    merge = {s: {"requiredColumns": ["K", "A"], "uniqueColumn_UID": "K", "columnMergeType": {"A": kind}}
+             for s in ("l", "r")}
+    create = {s: {"createColumns": {"A": "try_cast(A AS DECIMAL(28,6))"}} for s in ("l", "r")}
+    rules = {"transformationRules": create, "mergeRows": merge,
+             "matchingRules": {"matchCondition": "df1.K = df2.K AND df1.A = df2.A",
+                               "fileMatchType": {"l": "ALL", "r": "ALL"}}}
+    result = reconcile(text_frame(spark, ["K", "A"], left), text_frame(spark, ["K", "A"], right), rules,
+                       materialize=False)
+    matched = Counter(map(tuple, result.matched.collect()))
+    unmatched = Counter(tuple(r)[:2] for r in result.unmatched_left.where("reason = 'Match not Found'").collect())
+    quarantined = Counter(tuple(r)[:2] for r in result.unmatched_left.where("reason <> 'Match not Found'").collect())
+    assert not (set(matched) & set(unmatched))
+    assert not (set(matched) & set(quarantined))
+    assert sum(quarantined.values()) == sum(1 for k, _ in left if k in {q[0] for q in quarantined})
