@@ -289,3 +289,31 @@ def test_loans_job_writes_its_folders_and_returns_what_it_wrote(spark, sf_small,
     written = "".join(open(p, encoding="utf-8").read() for p in glob.glob(f"{scratch}/loans/unmatchedDF_2/part-*"))
     assert written.splitlines()[0] == "Loan_Reference,Loan_Amount,reason"
     assert all(line.endswith(CONFLICT) for line in written.splitlines()[1:] if not line.startswith("Loan_Reference"))
+
+
+def test_column_names_with_spaces_dots_and_brackets_survive_materialization(spark):
+    left = text_frame(spark, ["Loan Reference", "Loan Amount"], [("L1", "10,000"), ("L2", "5")])
+    right = text_frame(spark, ["Loan Ref.", "Amt (INR)"], [("L1", "10000"), ("L2", "6"), ("L2", "7")])
+    rules = {
+        "transformationRules": {
+            "a": {"createColumns": {"Loan Amount": "try_cast(regexp_replace(`Loan Amount`, ',', '') AS DECIMAL(28,6))"}},
+            "b": {"createColumns": {"Amt (INR)": "try_cast(`Amt (INR)` AS DECIMAL(28,6))"}},
+        },
+        "mergeRows": {
+            "a": {"requiredColumns": ["Loan Reference", "Loan Amount"], "uniqueColumn_UID": "Loan Reference",
+                  "columnMergeType": {"Loan Amount": "UNIQUE"}},
+            "b": {"requiredColumns": ["Loan Ref.", "Amt (INR)"], "uniqueColumn_UID": "Loan Ref.",
+                  "columnMergeType": {"Amt (INR)": "UNIQUE"}},
+        },
+        "matchingRules": {
+            "matchCondition": "df1.`Loan Reference` = df2.`Loan Ref.` AND df1.`Loan Amount` = df2.`Amt (INR)`",
+            "fileMatchType": {"a": "ALL", "b": "ALL"},
+        },
+    }
+    stacked = reconcile(left, right, rules, materialize=True).stacked(["ID", "AMT"])
+    assert rows_of(stacked) == {
+        (1, "L1", D("10000"), None): 1,
+        (1, "L2", D("5"), UNMATCHED): 1,
+        (2, "L2", D("6"), CONFLICT): 1,
+        (2, "L2", D("7"), CONFLICT): 1,
+    }
