@@ -238,3 +238,22 @@ def test_workbook_styles_date_systems_booleans_and_rich_text(spark):
 def test_a_workbook_that_is_not_a_zip_fails_naming_it(spark):
     with pytest.raises(Exception, match="Broken.xlsx"):
         read_workbook_sheet(listing(spark, {"/in/w/Broken.xlsx": b"not a zip"}), "S", ["A"]).collect()
+
+
+def test_storage_csv_reader_checks_every_header(spark, scratch):
+    from tallymatch.sources.csv_files import read_csv_folder_files
+
+    os.makedirs(f"{scratch}/same")
+    for i in range(2):
+        with open(f"{scratch}/same/part-{i}.csv", "w", encoding="utf-8") as fh:
+            fh.write(f"Description,Debit\nline {i},\"1,00{i}.00\"\n")
+    df = read_csv_folder_files(spark, f"{scratch}/same")
+    assert df.columns == ["Description", "Debit"]
+    assert sorted(r.Debit for r in df.collect()) == ["1,000.00", "1,001.00"]
+    os.makedirs(f"{scratch}/mixed")
+    with open(f"{scratch}/mixed/a.csv", "w", encoding="utf-8") as fh:
+        fh.write("Description,Debit\nx,1\n")
+    with open(f"{scratch}/mixed/b.csv", "w", encoding="utf-8") as fh:
+        fh.write("Debit,Description\n2,y\n")
+    with pytest.raises(Exception):
+        read_csv_folder_files(spark, f"{scratch}/mixed").collect()
