@@ -4,9 +4,9 @@ Design for skewed keys: one business key (a pooled bulk-collection reference,
 a very popular merchant, the NULL or empty key) may hold a large share of all
 rows.  Nothing here gathers the rows of one key into one task:
 
-* per-key facts (distinct counts, min/max for the conflict test, sums) are
-  computed with ``groupBy`` aggregates, which combine map-side before the
-  shuffle, so a hot key costs one partial row per input partition;
+* per-key facts (distinct counts for the conflict test, sums) are computed
+  with ``groupBy`` aggregates, which combine map-side before the shuffle, so
+  a hot key costs one partial row per input partition;
 * a UNIQUE side is first collapsed to distinct rows with their multiplicity
   (a partial aggregate, so repeats of a hot key combine map-side), and the
   conflict test, the clean rows and the quarantined rows all derive from
@@ -128,22 +128,22 @@ def merge_sum(
     return df.groupBy([_c(k) for k in keys]).agg(*aggs)
 
 
+def _distinct_counts(columns: Sequence[str]) -> list[Column]:
+    return [F.count_distinct(_c(c)).alias(f"__n{i}") for i, c in enumerate(columns)]
+
+
 def conflicting_uids(df: DataFrame, uid: str, columns: Sequence[str] | str) -> DataFrame:
     """Keys whose rows hold two or more distinct non-NULL values in any of ``columns``.
 
     Returns one column, a private key column used by the joins below.  The
-    test is ``min <=> max`` per key, exact for every orderable type.
+    test is an exact distinct count per key, which Spark plans as hash
+    aggregates keyed first by (key, value): no sort, and the values of a hot
+    key spread over tasks.
     """
     columns = [columns] if isinstance(columns, str) else list(columns)
     require_columns(df, [uid] + columns)
-    aggs = []
-    for i, c in enumerate(columns):
-        aggs += [F.min(_c(c)).alias(f"__min{i}"), F.max(_c(c)).alias(f"__max{i}")]
-    stats = _per_uid(df, uid, *aggs)
-    conflict = reduce(
-        lambda a, b: a | b,
-        [~F.col(f"__min{i}").eqNullSafe(F.col(f"__max{i}")) for i in range(len(columns))],
-    )
+    stats = _per_uid(df, uid, *_distinct_counts(columns))
+    conflict = reduce(lambda a, b: a | b, [F.col(f"__n{i}") > 1 for i in range(len(columns))])
     return stats.where(conflict).select(_UID)
 
 
@@ -229,14 +229,8 @@ def flag_valid(df: DataFrame, uid: str, columns: Sequence[str] | str, name: str
     """Add boolean ``name``: false when the row's key holds conflicting values in any of ``columns``."""
     columns = [columns] if isinstance(columns, str) else list(columns)
     require_columns(df, [uid] + columns)
-    aggs = []
-    for i, c in enumerate(columns):
-        aggs += [F.min(_c(c)).alias(f"__min{i}"), F.max(_c(c)).alias(f"__max{i}")]
-    ok = reduce(
-        lambda a, b: a & b,
-        [F.col(f"__min{i}").eqNullSafe(F.col(f"__max{i}")) for i in range(len(columns))],
-    )
-    stats = _per_uid(df, uid, *aggs).select(_UID, ok.alias(_VALID))
+    ok = reduce(lambda a, b: a & b, [F.col(f"__n{i}") <= 1 for i in range(len(columns))])
+    stats = _per_uid(df, uid, *_distinct_counts(columns)).select(_UID, ok.alias(_VALID))
     return df.join(stats, _uid_match(uid), "inner").drop(_UID).withColumnRenamed(_VALID, name)
 
 
