@@ -105,3 +105,24 @@ def test_every_consolidated_row_is_matched_or_reported_never_both(spark, left, r
     assert not (set(matched) & set(unmatched))
     assert not (set(matched) & set(quarantined))
     assert sum(quarantined.values()) == sum(1 for k, _ in left if k in {q[0] for q in quarantined})
+
+
+CELL = st.one_of(
+    st.none(),
+    st.sampled_from(["", "NA", " NA "]),
+    st.text(alphabet=st.sampled_from(list('ab ,"\n\r\tÅé€नि')), max_size=8),
+)
+
+
+@SLOW
+@given(rows=st.lists(st.tuples(CELL, CELL), max_size=10))
+def test_csv_sink_round_trip_is_exact(spark, rows):
+    import tempfile
+
+    from tallymatch.sinks.csv_sink import read_csv_folder, sink_csv
+
+    df = text_frame(spark, ["a", "b"], rows)
+    path = tempfile.mkdtemp(prefix="tallymatch-prop-", dir="/tmp") + "/out"
+    sink_csv(df, path)
+    back = read_csv_folder(spark, path, df.schema)
+    assert Counter(map(tuple, back.collect())) == Counter(rows)
