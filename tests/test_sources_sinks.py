@@ -257,3 +257,9 @@ def test_storage_csv_reader_checks_every_header(spark, scratch):
         fh.write("Debit,Description\n2,y\n")
     with pytest.raises(Exception):
         read_csv_folder_files(spark, f"{scratch}/mixed").collect()
+
+
+def test_a_legacy_xls_workbook_fails_the_side(spark):
+    lst = listing(spark, {"/in/a/Portfolio Report 1.xls": b"\xd0\xcf\x11\xe0", "/in/a/Portfolio Report 2.xlsx": _portfolio_book()})
+    with pytest.raises(SourceError, match="Portfolio Report 1.xls"):
+        load_side(lst, "Portfolio Report", "Portfolio")
