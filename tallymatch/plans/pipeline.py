@@ -76,7 +76,7 @@ def side_labels(sections: Mapping) -> list[str]:
 
 
 def prepare_side(df: DataFrame, sections: Mapping, side: int, label: str | None = None) -> DataFrame:
-    """Validation and transformation of one side (P1-P4)."""
+    """Validation and transformation of one side: required columns, NA blanking, derived columns."""
     check = side_rule(sections, "validationRules", side)
     if check:
         unknown = [k for k in check if k != "checkColumns"]
