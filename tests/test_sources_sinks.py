@@ -236,6 +236,7 @@ def test_workbook_styles_date_systems_booleans_and_rich_text(spark):
 
 
 def test_a_workbook_that_is_not_a_zip_fails_naming_it(spark):
+    # made-up corrupt workbook: plain bytes under an .xlsx name
     with pytest.raises(Exception, match="Broken.xlsx"):
         read_workbook_sheet(listing(spark, {"/in/w/Broken.xlsx": b"not a zip"}), "S", ["A"]).collect()
 
@@ -260,6 +261,7 @@ def test_storage_csv_reader_checks_every_header(spark, scratch):
 
 
 def test_a_legacy_xls_workbook_fails_the_side(spark):
+    # made-up legacy workbook: only the first bytes of the old binary format
     lst = listing(spark, {"/in/a/Portfolio Report 1.xls": b"\xd0\xcf\x11\xe0", "/in/a/Portfolio Report 2.xlsx": _portfolio_book()})
     with pytest.raises(SourceError, match="Portfolio Report 1.xls"):
         load_side(lst, "Portfolio Report", "Portfolio")
