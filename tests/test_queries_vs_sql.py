@@ -71,3 +71,24 @@ def test_csv_roundtrip_keeps_every_value(spark, sf_small, scratch):
     assert back.columns == book.columns
     assert back.exceptAll(book).count() == 0
     assert book.exceptAll(back).count() == 0
+
+
+LEGACY_CHECKED = [
+    "derive_book_keys", "derive_bank_keys", "derive_payables", "parse_loan_amounts",
+    "recon_book_vs_bank", "recon_payouts", "recon_loans", "match_bank_lines_by_date_window",
+]
+
+
+@pytest.fixture(scope="module")
+def legacy(spark):
+    """A child session with ANSI mode off; the shared session keeps its settings."""
+    child = spark.newSession()
+    child.conf.set("spark.sql.ansi.enabled", "false")
+    return child
+
+
+@pytest.mark.parametrize("tables_dir", data_dirs(), ids=lambda d: d.rstrip("/").split("/")[-1])
+@pytest.mark.parametrize("name", LEGACY_CHECKED)
+def test_same_rows_with_ansi_mode_off(legacy, name, tables_dir):
+    fn, sql = CASES[name]
+    assert_same_rows(fn(legacy, tables_dir), sql, tables_dir)
