@@ -28,6 +28,7 @@ def _read(spark, path: str, fmt: str | None):
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run the reconciliation, write its folders and print a summary."""
     parser = argparse.ArgumentParser(prog="tallymatch", description="Reconcile two tables under a rule file.")
     parser.add_argument("--rules", required=True, help="YAML rule file")
     parser.add_argument("--inbox", help="folder of incoming files; sides picked by file-name prefix")

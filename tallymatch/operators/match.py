@@ -80,6 +80,7 @@ def union_exceptions(quarantined: DataFrame | None, unmatched: DataFrame | None)
 
 
 def normalise_policy(policy) -> str:
+    """``ALL`` or ``SOME`` (case-insensitive; missing means ``ALL``); anything else is an error."""
     p = "ALL" if policy is None else str(policy).strip().upper()
     if p not in POLICIES:
         raise RuleError(f"unknown match policy {policy!r}; use ALL or SOME")

@@ -37,6 +37,7 @@ DATE_WINDOW_DAYS = 3
 
 
 def rules() -> dict:
+    """A fresh copy of the bundled book-against-bank rule set."""
     return load_rules("book_vs_bank")
 
 

@@ -33,6 +33,7 @@ PORTFOLIO_SHEET_COLUMNS = [
 
 
 def listing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The inbox file listing table (path, modificationTime, length, content)."""
     return read_table(spark, tables_dir, LISTING)
 
 

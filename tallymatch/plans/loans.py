@@ -38,6 +38,7 @@ REPORT_WIDTHS = (20, 24, 40)
 
 
 def rules() -> dict:
+    """A fresh copy of the bundled loans rule set."""
     return load_rules("loans")
 
 

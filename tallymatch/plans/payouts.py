@@ -35,6 +35,7 @@ NAME, AMOUNT = "BENEFICIARY_NAME", "AMOUNT"
 
 
 def rules() -> dict:
+    """A fresh copy of the bundled payouts rule set."""
     return load_rules("payouts")
 
 

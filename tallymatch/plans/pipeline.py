@@ -65,6 +65,7 @@ def side_rule(sections: Mapping, section: str, side: int):
 
 
 def side_labels(sections: Mapping) -> list[str]:
+    """Names of the two sides, taken from the first section that names both."""
     for section in SECTIONS:
         entries = sections.get(section)
         if isinstance(entries, Mapping) and section != "matchingRules" and len(entries) >= 2:
@@ -125,6 +126,7 @@ def consolidate_side(
 
 
 def match_settings(sections: Mapping) -> tuple[str, list[str]]:
+    """The match condition and the two sides' policies (``ALL`` / ``SOME``; defaults ALL, SOME)."""
     matching = sections.get("matchingRules")
     if not matching or not matching.get("matchCondition"):
         raise RuleError("matchingRules.matchCondition is required")

@@ -25,6 +25,7 @@ def _check(df: DataFrame, widths: Sequence[int]) -> list[int]:
 
 
 def header_lines(columns: Sequence[str], widths: Sequence[int]) -> list[str]:
+    """The padded header line and the dashed rule as wide as all columns together."""
     header = "".join(name.ljust(w) for name, w in zip(columns, widths))
     return [header, "-" * sum(widths)]
 
