@@ -50,6 +50,7 @@ def main(argv: list[str] | None = None) -> int:
     from tallymatch.result import summarize
     from tallymatch.sinks.csv_sink import write_and_reload
     from tallymatch.sources.landing import read_listing
+    from tallymatch.workdir import discard_staged
 
     with open(args.rules, encoding="utf-8") as fh:
         rules = rule_sections(yaml.safe_load(fh))
@@ -67,6 +68,7 @@ def main(argv: list[str] | None = None) -> int:
     names = written.matched.columns
     summary = summarize(written.stacked(names), names[-1])
     summary.orderBy("side", "outcome").show(truncate=False)
+    discard_staged(spark)
     return 0
 
 

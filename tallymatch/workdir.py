@@ -15,6 +15,9 @@ from tallymatch.errors import ReconciliationError
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+# Folders this process staged with :func:`materialize`, for :func:`discard_staged`.
+_STAGED: list[str] = []
+
 
 def has_checkpoint_root(spark: SparkSession) -> bool:
     """Whether the session names a shared checkpoint folder."""
@@ -48,4 +51,21 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     spark = df.sparkSession
     path = new_run_dir(spark, "stage", label)
     df.write.mode("errorifexists").parquet(path)
+    _STAGED.append(path)
     return spark.read.parquet(path)
+
+
+def discard_staged(spark: SparkSession) -> int:
+    """Delete the folders this process staged with :func:`materialize`; return how many.
+
+    Call it once every result built on them has been written: frames read
+    from a staged folder fail afterwards.  Nothing else is ever deleted.
+    """
+    sc = spark.sparkContext
+    conf = sc._jsc.hadoopConfiguration()
+    deleted = 0
+    while _STAGED:
+        path = sc._jvm.org.apache.hadoop.fs.Path(_STAGED.pop())
+        if path.getFileSystem(conf).delete(path, True):
+            deleted += 1
+    return deleted

@@ -317,3 +317,18 @@ def test_column_names_with_spaces_dots_and_brackets_survive_materialization(spar
         (2, "L2", D("6"), CONFLICT): 1,
         (2, "L2", D("7"), CONFLICT): 1,
     }
+
+
+def test_staged_folders_are_discarded_only_when_asked(spark):
+    import os
+
+    from tallymatch.workdir import _STAGED, discard_staged
+
+    before = list(_STAGED)
+    result = loans_result(spark, materialize=True)
+    rows = rows_of(result.stacked(["LOAN_ID", "AMOUNT"]))
+    staged = [p for p in _STAGED if p not in before]
+    assert staged and all(os.path.isdir(p.removeprefix("file:")) for p in staged)
+    assert discard_staged(spark) >= len(staged)
+    assert not any(os.path.exists(p.removeprefix("file:")) for p in staged)
+    assert rows
