@@ -52,6 +52,8 @@ MERGE_TYPES = ("SUM", "UNIQUE")
 _UID = "__tallymatch_uid"
 _VALID = "__tallymatch_valid"
 _N = "__tallymatch_n"
+# Name of the multiplicity column of a counted table (see count_rows).
+MULTIPLICITY = _N
 _CHUNK = "__tallymatch_chunk"
 _I = "__tallymatch_i"
 _CONFLICT = "__tallymatch_conflict"
@@ -148,14 +150,13 @@ def conflicting_uids(df: DataFrame, uid: str, columns: Sequence[str] | str) -> D
 
 
 def _split_conflicts(
-    df: DataFrame, uid: str, columns: Sequence[str], materialize: bool = False
+    counted: DataFrame, uid: str, columns: Sequence[str], materialize: bool = False
 ) -> tuple[DataFrame, DataFrame]:
-    """(conflicting, clean) distinct rows of ``df`` with their multiplicity, from one aggregate.
+    """(conflicting, clean) rows of a counted table (distinct rows with their multiplicity).
 
-    With ``materialize`` the distinct rows are written once together with a
+    With ``materialize`` the counted rows are written once together with a
     conflict flag, and both results are filtered reads of that table.
     """
-    counted = count_rows(df, df.columns)
     conflicts = conflicting_uids(counted, uid, columns)
     if not materialize:
         return (
@@ -175,7 +176,7 @@ def _split_conflicts(
 def quarantine_conflicts(df: DataFrame, uid: str, columns: Sequence[str] | str) -> DataFrame:
     """Every row, repeats included, of a key with conflicting values in ``columns``."""
     columns = [columns] if isinstance(columns, str) else list(columns)
-    conflicting, _ = _split_conflicts(df, uid, columns)
+    conflicting, _ = _split_conflicts(count_rows(df, df.columns), uid, columns)
     return repeat_rows(conflicting, df.columns)
 
 
@@ -185,7 +186,7 @@ def keep_consistent(df: DataFrame, uid: str, columns: Sequence[str] | str) -> Da
     Together with :func:`quarantine_conflicts` it covers every key exactly once.
     """
     columns = [columns] if isinstance(columns, str) else list(columns)
-    _, clean = _split_conflicts(df, uid, columns)
+    _, clean = _split_conflicts(count_rows(df, df.columns), uid, columns)
     return clean.select([_c(c) for c in df.columns])
 
 
@@ -245,6 +246,29 @@ def normalise_merge_types(merge_types: Mapping[str, str] | None) -> dict[str, st
     return out
 
 
+def _plan_merge(
+    uid: str | None, required: Iterable[str], merge_types: Mapping[str, str] | None
+) -> tuple[dict[str, str], list[str], list[str], list[str], list[str], list[str]]:
+    """Checked merge rules: (types, required, keys, unique, sums, measures)."""
+    types = normalise_merge_types(merge_types)
+    required = list(required)
+    if types and not required:
+        raise RuleError("a merge rule needs requiredColumns")
+    stray = [c for c in types if c not in required]
+    if stray:
+        raise RuleError(f"merged column(s) {stray} must be listed in requiredColumns {required}")
+    unique = [c for c in required if types.get(c) == "UNIQUE"]
+    sums = [c for c in required if types.get(c) == "SUM"]
+    keys = [c for c in required if c not in types]
+    measures = [c for c in required if c in types]
+    if unique:
+        if uid is None or uid not in required:
+            raise RuleError(f"uniqueColumn_UID {uid!r} must be one of requiredColumns {required}")
+        if uid in types:
+            raise RuleError(f"uniqueColumn_UID {uid!r} cannot itself be merged")
+    return types, required, keys, unique, sums, measures
+
+
 def merge_rows(
     df: DataFrame,
     uid: str | None,
@@ -267,32 +291,33 @@ def merge_rows(
     to the shared checkpoint folder, so that the input is read once however
     many joins consume the outputs.
     """
-    types = normalise_merge_types(merge_types)
+    types, required, keys, unique, sums, measures = _plan_merge(uid, required, merge_types)
     if not types:
         return df, None
-    required = list(required)
-    if not required:
-        raise RuleError("a merge rule needs requiredColumns")
-    stray = [c for c in types if c not in required]
-    if stray:
-        raise RuleError(f"merged column(s) {stray} must be listed in requiredColumns {required}")
     require_columns(df, required)
-    unique = [c for c in required if types.get(c) == "UNIQUE"]
-    sums = [c for c in required if types.get(c) == "SUM"]
-    keys = [c for c in required if c not in types]
-    measures = [c for c in required if c in types]
-    order = [_c(c) for c in keys + measures]
     projected = df.select([_c(c) for c in required])
-
     if not unique:
-        merged = merge_sum(projected, keys, sums, money_type).select(order)
+        merged = merge_sum(projected, keys, sums, money_type).select([_c(c) for c in keys + measures])
         return (stage(merged, "merged") if materialize else merged), None
+    return merge_counted(count_rows(projected, required), uid, required, merge_types, money_type, materialize)
 
-    if uid is None or uid not in required:
-        raise RuleError(f"uniqueColumn_UID {uid!r} must be one of requiredColumns {required}")
-    if uid in types:
-        raise RuleError(f"uniqueColumn_UID {uid!r} cannot itself be merged")
-    conflicting, clean = _split_conflicts(projected, uid, unique, materialize)
+
+def merge_counted(
+    counted: DataFrame,
+    uid: str,
+    required: Iterable[str],
+    merge_types: Mapping[str, str],
+    money_type: str = MONEY_TYPE,
+    materialize: bool = False,
+) -> tuple[DataFrame, DataFrame]:
+    """UNIQUE (and SUM) rules applied to distinct rows carrying their multiplicity.
+
+    ``counted`` is what :func:`count_rows` returns for the required columns;
+    the result equals :func:`merge_rows` on the rows it stands for.  Running
+    totals of an incremental job are kept in this form.
+    """
+    _, required, keys, unique, sums, measures = _plan_merge(uid, required, merge_types)
+    conflicting, clean = _split_conflicts(counted, uid, unique, materialize)
     quarantined = repeat_rows(conflicting, keys + measures)
     if sums:
         merged = clean.groupBy([_c(c) for c in keys + unique]).agg(
@@ -300,7 +325,7 @@ def merge_rows(
         )
     else:
         merged = clean
-    return merged.select(order), quarantined
+    return merged.select([_c(c) for c in keys + measures]), quarantined
 
 
 def _weighted_sum(counted: DataFrame, name: str, money_type: str) -> Column:
