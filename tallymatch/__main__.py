@@ -10,6 +10,9 @@ files or folders with a header row, or Parquet).  The three result folders
 are written under ``--out`` and a summary per side and outcome is printed.
 ``--legacy-sql`` evaluates the rule SQL with ANSI mode off, for rule files
 written for that dialect; the session itself is not changed.
+``--incremental`` runs the inbox as a stream: files not seen before (the
+progress lives under ``--progress``) are folded into running state and the
+outputs are replaced; ``--watch`` keeps running and picks up new files.
 """
 
 from __future__ import annotations
@@ -38,9 +41,14 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", required=True, help="folder for matchedDF, unmatchedDF_1, unmatchedDF_2")
     parser.add_argument("--money-type", default=None, help="type SUM merges read amounts as")
     parser.add_argument("--legacy-sql", action="store_true", help="evaluate rule SQL with ANSI mode off")
+    parser.add_argument("--incremental", action="store_true", help="process only new inbox files, keeping state")
+    parser.add_argument("--progress", help="folder for the stream's progress and state (with --incremental)")
+    parser.add_argument("--watch", action="store_true", help="keep running and pick up new files (with --incremental)")
     args = parser.parse_args(argv)
     if not args.inbox and not (args.left and args.right):
         parser.error("give --inbox, or both --left and --right")
+    if args.incremental and not (args.inbox and args.progress):
+        parser.error("--incremental needs --inbox and --progress")
 
     from pyspark.sql import SparkSession
 
@@ -59,6 +67,14 @@ def main(argv: list[str] | None = None) -> int:
         spark = spark.newSession()
         spark.conf.set("spark.sql.ansi.enabled", "false")
     money = args.money_type or MONEY_TYPE
+    if args.incremental:
+        from tallymatch.streaming import run_incremental
+
+        query = run_incremental(
+            spark, args.inbox, rules, args.out, args.progress, available_now=not args.watch, money_type=money
+        )
+        query.awaitTermination()
+        return 0
     if args.inbox:
         result = reconcile_inbox(read_listing(spark, args.inbox), rules, money_type=money)
     else:

@@ -42,3 +42,25 @@ def test_cli_reconciles_an_inbox_folder(spark, scratch, capsys):
     assert code == 0
     printed = capsys.readouterr().out
     assert "matched" in printed and "1500.000000" in printed
+
+
+def test_cli_incremental_run_processes_new_files_only(spark, scratch):
+    import glob as _glob
+
+    # made-up inbox files arriving in two steps
+    os.makedirs(f"{scratch}/inbox/d1")
+    with open(f"{scratch}/inbox/d1/Book-Data-SBI-1.csv", "w", encoding="utf-8", newline="") as fh:
+        fh.write("paymenttype,receiptamount,transactionref,Account_No\r\nNEFT,500.00,SBIN9,NA\r\n")
+    with open(f"{scratch}/inbox/d1/Bank-Data-SBI-1.csv", "w", encoding="utf-8", newline="") as fh:
+        fh.write("Description,Debit\r\nTO NEFT UTR SBIN9 X,200.00\r\n")
+    args = ["--rules", f"{RULES}/book_vs_bank.yml", "--inbox", f"{scratch}/inbox", "--out", f"{scratch}/out",
+            "--incremental", "--progress", f"{scratch}/progress"]
+    assert main(args) == 0
+    first = "".join(open(p, encoding="utf-8").read() for p in _glob.glob(f"{scratch}/out/matchedDF/part-*"))
+    assert "SBIN9" not in first
+    os.makedirs(f"{scratch}/inbox/d2")
+    with open(f"{scratch}/inbox/d2/Bank-Data-SBI-2.csv", "w", encoding="utf-8", newline="") as fh:
+        fh.write("Description,Debit\r\nTO NEFT UTR SBIN9 X,300.00\r\n")
+    assert main(args) == 0
+    second = "".join(open(p, encoding="utf-8").read() for p in _glob.glob(f"{scratch}/out/matchedDF/part-*"))
+    assert "SBIN9,500.000000" in second
