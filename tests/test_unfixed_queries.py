@@ -69,6 +69,8 @@ def test_generic_engine_agrees_with_the_dedicated_jobs(spark, tables_dir, scratc
     assert bag(generic, "loans") == dedicated(loans.recon_loans(spark, tables_dir, out_dir=f"{scratch}/l"), "LOAN_ID", "AMOUNT")
     assert bag(generic, "payouts") == dedicated(
         payouts.recon_payouts(spark, tables_dir, out_dir=f"{scratch}/p"), "BENEFICIARY_NAME", "AMOUNT")
+    assert bag(generic, "payouts_by_account") == dedicated(
+        payouts.recon_payouts_by_account(spark, tables_dir, out_dir=f"{scratch}/pa"), "BENEFICIARY_NAME", "AMOUNT")
 
 
 @DIRS
