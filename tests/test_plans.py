@@ -126,3 +126,24 @@ def test_csv_sink_round_trip_is_exact(spark, rows):
     sink_csv(df, path)
     back = read_csv_folder(spark, path, df.schema)
     assert Counter(map(tuple, back.collect())) == Counter(rows)
+
+
+def test_a_hot_key_with_a_third_of_the_rows_is_quarantined_exactly(spark):
+    from pyspark.sql import functions as F
+
+    from tallymatch.operators.consolidate import REPEAT_CHUNK
+
+    hot = REPEAT_CHUNK + 4_465  # one (key, amount) pair repeated past one expansion chunk
+    cold = 2 * hot
+    rows = (
+        spark.range(hot).select(F.lit("HOT").alias("K"), F.lit("1").alias("A"))
+        .unionByName(spark.createDataFrame([("HOT", "2")], "K string, A string"))
+        .unionByName(spark.range(cold).select(F.concat(F.lit("k"), (F.col("id") % 5000).cast("string")).alias("K"),
+                                              F.lit("7").alias("A")))
+    )
+    for materialize in (False, True):
+        merged, quarantined = merge_rows(rows, "K", ["K", "A"], {"A": "UNIQUE"}, materialize=materialize)
+        q = {r.K: r.n for r in quarantined.groupBy("K").agg(F.count(F.lit(1)).alias("n")).collect()}
+        assert q == {"HOT": hot + 1}
+        assert merged.count() == 5000
+        assert merged.where("K = 'HOT'").count() == 0
