@@ -101,7 +101,7 @@ def repeat_rows(counted: DataFrame, columns: Sequence[str], count_col: str = _N)
     """
     n = F.col(count_col).cast("long")
     last_chunk = F.floor((n - 1) / F.lit(REPEAT_CHUNK)).cast("long")
-    chunks = counted.select(
+    chunks = counted.where(n > 0).select(
         *[_c(c) for c in columns], n.alias(_N), F.explode(F.sequence(F.lit(0).cast("long"), last_chunk)).alias(_CHUNK)
     )
     spread = chunks.repartition(*[_c(c) for c in columns], F.col(_CHUNK))

@@ -147,3 +147,8 @@ def test_a_hot_key_with_a_third_of_the_rows_is_quarantined_exactly(spark):
         assert q == {"HOT": hot + 1}
         assert merged.count() == 5000
         assert merged.where("K = 'HOT'").count() == 0
+
+
+def test_repeat_rows_ignores_non_positive_counts(spark):
+    counted = spark.createDataFrame([("a", 0), ("b", 2), ("c", -3)], "k string, __tallymatch_n long")
+    assert Counter(r.k for r in repeat_rows(counted, ["k"]).collect()) == {"b": 2}
