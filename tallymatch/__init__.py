@@ -13,7 +13,7 @@ the ``SparkSession`` and nothing here changes its settings.
 
 from tallymatch.errors import MissingColumnsError, RuleError
 from tallymatch.functions.money import MONEY_TYPE, parse_amount, parse_plain_amount
-from tallymatch.plans.pipeline import Result, reconcile
+from tallymatch.plans.engine import Result, reconcile
 
 __all__ = [
     "MONEY_TYPE",

@@ -54,7 +54,7 @@ def main(argv: list[str] | None = None) -> int:
 
     from tallymatch.functions.money import MONEY_TYPE
     from tallymatch.plans.landing import reconcile_inbox
-    from tallymatch.plans.pipeline import reconcile, rule_sections
+    from tallymatch.plans.engine import reconcile, rule_sections
     from tallymatch.result import summarize
     from tallymatch.sinks.csv_sink import write_and_reload
     from tallymatch.sources.landing import read_listing

@@ -1 +1 @@
-"""End-to-end reconciliation plans: the rule-driven pipeline and the bundled jobs."""
+"""End-to-end reconciliation plans: the rule-driven engine and the bundled jobs."""

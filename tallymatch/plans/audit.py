@@ -11,7 +11,7 @@ from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 from tallymatch.errors import MissingColumnsError
 from tallymatch.functions.money import MONEY_TYPE, parse_plain_amount
 from tallymatch.plans import book_bank, loans, payouts
-from tallymatch.plans.pipeline import reconcile, rule_sections
+from tallymatch.plans.engine import reconcile, rule_sections
 from tallymatch.plans.rules import load_rules
 from tallymatch.result import REASON
 from tallymatch.sinks.csv_sink import read_csv_folder, sink_csv

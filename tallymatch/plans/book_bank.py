@@ -16,7 +16,7 @@ from tallymatch.functions.text import blank_na
 from tallymatch.operators.match import match_semi, tag_reason, unmatched_left, unmatched_right
 from tallymatch.operators.prepare import derive_columns, keep_columns
 from tallymatch.operators.reasons import UNMATCHED
-from tallymatch.plans.pipeline import consolidate_side, prepare_side, reconcile
+from tallymatch.plans.engine import consolidate_side, prepare_side, reconcile
 from tallymatch.plans.rules import load_rules
 from tallymatch.result import Result
 from tallymatch.sinks.csv_sink import publish, read_results, sink_results

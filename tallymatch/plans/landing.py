@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymatch.plans import book_bank, loans, payouts
-from tallymatch.plans.pipeline import reconcile
+from tallymatch.plans.engine import reconcile
 from tallymatch.result import Result
 from tallymatch.sinks.csv_sink import write_and_reload
 from tallymatch.sources.csv_files import parse_csv_files
@@ -64,7 +64,7 @@ def parse_workbook_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reconcile_inbox(inbox: DataFrame, rules: dict, **options) -> Result:
     """Read both sides of ``rules`` from an inbox listing and reconcile them.
 
-    ``options`` go to :func:`~tallymatch.plans.pipeline.reconcile`.
+    ``options`` go to :func:`~tallymatch.plans.engine.reconcile`.
     """
     sides = []
     for i, (prefix, sheet) in enumerate(side_prefixes(rules)):

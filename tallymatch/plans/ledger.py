@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallymatch.operators.consolidate import check_unique, merge_rows
 from tallymatch.operators.match import tag_reason
 from tallymatch.operators.reasons import CONFLICT
-from tallymatch.plans.pipeline import reconcile
+from tallymatch.plans.engine import reconcile
 from tallymatch.result import REASON, Result
 from tallymatch.sources.tables import read_table
 

@@ -19,7 +19,7 @@ from tallymatch.operators.consolidate import (
 )
 from tallymatch.operators.match import tag_reason
 from tallymatch.operators.reasons import CONFLICT
-from tallymatch.plans.pipeline import consolidate_side, prepare_side, reconcile
+from tallymatch.plans.engine import consolidate_side, prepare_side, reconcile
 from tallymatch.plans.rules import load_rules
 from tallymatch.result import Result
 from tallymatch.sinks.csv_sink import publish

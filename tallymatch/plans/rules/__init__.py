@@ -8,7 +8,7 @@ from importlib import resources
 
 import yaml
 
-from tallymatch.plans.pipeline import rule_sections
+from tallymatch.plans.engine import rule_sections
 
 NAMES = ("book_vs_bank", "payouts", "loans", "payouts_by_account")
 

@@ -88,7 +88,7 @@ def test_partitioning_and_row_order_change_nothing(spark, rows, parts):
 @SLOW
 @given(left=ROWS, right=ROWS, unique=st.booleans())
 def test_every_consolidated_row_is_matched_or_reported_never_both(spark, left, right, unique):
-    from tallymatch.plans.pipeline import reconcile
+    from tallymatch.plans.engine import reconcile
 
     kind = "UNIQUE" if unique else "SUM"
     merge = {s: {"requiredColumns": ["K", "A"], "uniqueColumn_UID": "K", "columnMergeType": {"A": kind}}

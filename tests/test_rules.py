@@ -10,7 +10,7 @@ import pytest
 
 from tallymatch import MissingColumnsError, RuleError
 from tallymatch.plans.audit import required_columns, validate_required_columns
-from tallymatch.plans.pipeline import match_settings, rule_sections, side_labels
+from tallymatch.plans.engine import match_settings, rule_sections, side_labels
 from tallymatch.plans.rules import NAMES, load_rules
 
 SECTIONS = {"matchingRules": {"matchCondition": "df1.k = df2.k", "fileMatchType": {"a": "ALL", "b": "SOME"}}}
