@@ -13,14 +13,18 @@ the ``SparkSession`` and nothing here changes its settings.
 
 from tallymatch.errors import MissingColumnsError, RuleError
 from tallymatch.functions.money import MONEY_TYPE, parse_amount, parse_plain_amount
-from tallymatch.plans.engine import Result, reconcile
+from tallymatch.plans.engine import reconcile
+from tallymatch.plans.rules import load_rules
+from tallymatch.result import Result, summarize
 
 __all__ = [
     "MONEY_TYPE",
     "MissingColumnsError",
     "Result",
     "RuleError",
+    "load_rules",
     "parse_amount",
     "parse_plain_amount",
     "reconcile",
+    "summarize",
 ]
