@@ -265,3 +265,14 @@ def test_a_legacy_xls_workbook_fails_the_side(spark):
     lst = listing(spark, {"/in/a/Portfolio Report 1.xls": b"\xd0\xcf\x11\xe0", "/in/a/Portfolio Report 2.xlsx": _portfolio_book()})
     with pytest.raises(SourceError, match="Portfolio Report 1.xls"):
         load_side(lst, "Portfolio Report", "Portfolio")
+
+
+def test_side_listing_treats_glob_characters_in_prefixes_literally(spark, scratch):
+    from tallymatch.sources.landing import read_side_listing
+
+    os.makedirs(f"{scratch}/inbox/d")
+    for name in ("Report [v2] 1.csv", "Report v 1.csv", "Report [v2]x.csv"):
+        with open(f"{scratch}/inbox/d/{name}", "wb") as fh:
+            fh.write(b"a\n1\n")
+    got = sorted(r.path.rsplit("/", 1)[-1] for r in read_side_listing(spark, f"{scratch}/inbox", "Report [v2]").collect())
+    assert got == ["Report [v2] 1.csv", "Report [v2]x.csv"]
