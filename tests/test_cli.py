@@ -64,3 +64,11 @@ def test_cli_incremental_run_processes_new_files_only(spark, scratch):
     assert main(args) == 0
     second = "".join(open(p, encoding="utf-8").read() for p in _glob.glob(f"{scratch}/out/matchedDF/part-*"))
     assert "SBIN9,500.000000" in second
+
+
+def test_cli_reads_parquet_tables(spark, sf_small, scratch, capsys):
+    code = main(["--rules", f"{RULES}/loans.yml", "--left", f"{sf_small}/loan_payables.parquet",
+                 "--right", f"{sf_small}/portfolio_report.parquet", "--format", "parquet", "--out", f"{scratch}/out"])
+    assert code == 0
+    printed = capsys.readouterr().out
+    assert "matched" in printed and "Unique UID couldn't be established" in printed
