@@ -51,3 +51,17 @@ def test_validation_report_names_every_missing_column(spark, scratch):
     report = {(r.table_name, r.column_name): r.present for r in validate_required_columns(spark, scratch, fail=False).collect()}
     assert report[("bank_statement", "Debit")] is False
     assert sum(1 for v in report.values() if not v) == 1
+
+
+def test_merge_rules_must_name_their_columns(spark):
+    from tallymatch.operators.consolidate import merge_rows
+
+    from .helpers import text_frame
+
+    df = text_frame(spark, ["K", "A", "B"], [("k", "1", "2")])
+    with pytest.raises(RuleError, match="requiredColumns"):
+        merge_rows(df, "K", ["K", "A"], {"B": "SUM"})
+    with pytest.raises(RuleError, match="requiredColumns"):
+        merge_rows(df, "K", [], {"A": "SUM"})
+    merged, quarantined = merge_rows(df, "K", ["K", "A"], {})
+    assert merged is df and quarantined is None
