@@ -102,8 +102,8 @@ def trie(counts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[list[Level], floa
             some = left_kinds > 0
             log_total = np.where(some, np.log10(left_total), 0.0)
             escape = np.where(some, np.log10(left_kinds / 2) - log_total, 0.0)
-        seen_log = np.log10(n - 0.5)
-        whole = seen_log - np.repeat(np.log10(total), kinds)
+        seen_log = np.log10(n - 0.5).astype(np.float32)
+        whole = seen_log - np.repeat(np.log10(total), kinds).astype(np.float32)
         names = Table(contexts)
         levels.append(Level(here, seen_log, whole, names, np.log10(kinds / 2) - np.log10(total), log_total, escape))
         shorter = here, n, names, total, kinds
@@ -150,7 +150,7 @@ def grams(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray,
     return keys, first
 
 
-def train(docs: DataFrame, text_col: str = "text", order: int = 5, nodes: int = 1_000_000) -> tuple[list[Level], float]:
+def train(docs: DataFrame, text_col: str = "text", order: int = 5, nodes: int = 400_000) -> tuple[list[Level], float]:
     """Count contexts of up to ``order`` bytes, 6 at most, over all of ``docs``.
 
     Of each length, the ``nodes`` most frequent grams at most stay in the
