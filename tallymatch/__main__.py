@@ -24,8 +24,14 @@ import yaml
 
 
 def _read(spark, path: str, fmt: str | None):
-    from tallymatch.sources.csv_files import read_csv_folder_files
-
+    from tallymatch.sources.csv_files import read_csv_folder_files, stacked_columns
+    from tallymatch.sources.landing import glob_escape, read_listing
+    from tallymatch.sources.workbook import read_workbook_sheet, workbook_headers
+
+    if path.endswith(".xlsx"):
+        folder, _, name = path.rpartition("/")
+        book = read_listing(spark, folder or ".", glob=glob_escape(name))
+        return read_workbook_sheet(book, None, stacked_columns(workbook_headers(book, None))).drop("path", "row_number")
     kind = fmt or ("parquet" if path.rstrip("/").endswith(".parquet") else "csv")
     return spark.read.parquet(path) if kind == "parquet" else read_csv_folder_files(spark, path)
 
@@ -35,8 +41,8 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="tallymatch", description="Reconcile two tables under a rule file.")
     parser.add_argument("--rules", required=True, help="YAML rule file")
     parser.add_argument("--inbox", help="folder of incoming files; sides picked by file-name prefix")
-    parser.add_argument("--left", help="side-1 input path (CSV or Parquet)")
-    parser.add_argument("--right", help="side-2 input path (CSV or Parquet)")
+    parser.add_argument("--left", help="side-1 input path (CSV, Parquet or .xlsx)")
+    parser.add_argument("--right", help="side-2 input path (CSV, Parquet or .xlsx)")
     parser.add_argument("--format", choices=["csv", "parquet"], help="format of --left/--right")
     parser.add_argument("--out", required=True, help="folder for matchedDF, unmatchedDF_1, unmatchedDF_2")
     parser.add_argument("--money-type", default=None, help="type SUM merges read amounts as")
@@ -51,6 +57,7 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("--incremental needs --inbox and --progress")
 
     from pyspark.sql import SparkSession
+    from pyspark.sql import functions as F
 
     from tallymatch.functions.money import MONEY_TYPE
     from tallymatch.plans.landing import reconcile_inbox
@@ -82,7 +89,9 @@ def main(argv: list[str] | None = None) -> int:
         result = reconcile(left, right, rules, money_type=money)
     written = write_and_reload(result, args.out)
     names = written.matched.columns
-    summary = summarize(written.stacked(names), names[-1])
+    rows = written.stacked(names)
+    amount = F.regexp_replace(rows[names[-1]].cast("string"), ",", "").try_cast(money)
+    summary = summarize(rows.withColumn(names[-1], amount), names[-1])
     summary.orderBy("side", "outcome").show(truncate=False)
     discard_staged(spark)
     return 0

@@ -83,10 +83,15 @@ def _sum_column(df: DataFrame, name: str, money_type: str) -> Column:
         value = value.try_cast(money_type)
         return F.sum(value).cast(money_type).alias(name)
     if isinstance(dt, DecimalType):
-        return F.sum(value).cast(dt).alias(name)
+        return F.sum(value).cast(_total_type(dt, money_type)).alias(name)
     return F.sum(value).alias(name)
 
 
+def _total_type(dt: DecimalType, money_type: str) -> DecimalType:
+    """Type of a decimal total: wide enough for many rows, but amounts of ``money_type`` keep it."""
+    return dt if dt.simpleString() == money_type.replace(" ", "").lower() else DecimalType(min(38, dt.precision + 10), dt.scale)
+
+
 def count_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Distinct ``columns`` tuples with their multiplicity (NULLs group together)."""
     return df.groupBy([_c(c) for c in columns]).agg(F.count(F.lit(1)).alias(_N))
@@ -336,7 +341,7 @@ def _weighted_sum(counted: DataFrame, name: str, money_type: str) -> Column:
         value = value.try_cast(money_type)
         out_type = money_type
     elif isinstance(dt, DecimalType):
-        out_type = dt
+        out_type = _total_type(dt, money_type)
     else:
         out_type = None
     total = F.sum(value * F.col(_N))

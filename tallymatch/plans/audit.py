@@ -96,10 +96,11 @@ def recon_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_rules(left: DataFrame, right: DataFrame, rules: Mapping, job: str = "recon") -> DataFrame:
-    """Any rule set over two frames, as ``job, side, KEY, AMOUNT, reason``.
+    """Any rule set over two frames, as ``job, side, KEY, keys, AMOUNT, reason``.
 
-    Each side's consolidated columns are read as (key, amount) by position;
-    a text amount is read as a plain number.
+    The last consolidated column of a side is its amount, and the others are
+    its ``keys``, the first of which is also ``KEY``; a text amount is read as
+    a plain number.
     """
     result = reconcile(left, right, rules)
 
@@ -109,10 +110,11 @@ def run_rules(left: DataFrame, right: DataFrame, rules: Mapping, job: str = "rec
         amount_col = F.col(f"`{cols[-1]}`")
         dtype = dict(frame.dtypes)[cols[-1]]
         amount = parse_plain_amount(amount_col) if dtype == "string" else amount_col.try_cast(MONEY_TYPE)
-        return [key.alias("KEY"), amount.alias("AMOUNT")]
+        keys = F.array(*(F.col(f"`{c}`").cast("string") for c in cols[:-1]))
+        return [key.alias("KEY"), keys.alias("keys"), amount.alias("AMOUNT")]
 
     stacked = result.stacked(left=proj(result.matched), right=proj(result.unmatched_right))
-    return stacked.select(F.lit(job).alias("job"), "side", "KEY", "AMOUNT", REASON)
+    return stacked.select(F.lit(job).alias("job"), "side", "KEY", "keys", "AMOUNT", REASON)
 
 
 def recon_rules_generic(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,8 +122,9 @@ def recon_rules_generic(spark: SparkSession, tables_dir: str) -> DataFrame:
     frames = []
     for job, (left, right) in GENERIC_JOB_TABLES.items():
         rules = rule_sections(load_rules(job))
+        first = payouts.successful_payouts(spark, tables_dir) if job == "payouts_by_account" else read_table(spark, tables_dir, left)
         frames.append(
-            run_rules(read_table(spark, tables_dir, left), read_table(spark, tables_dir, right), rules, job)
+            run_rules(first, read_table(spark, tables_dir, right), rules, job)
         )
     out = frames[0]
     for f in frames[1:]:

@@ -37,6 +37,11 @@ def listing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, LISTING)
 
 
+def spread_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The listing dealt out by path, so that files are parsed by many tasks however the table is stored."""
+    return listing(spark, tables_dir).repartition(spark.sparkContext.defaultParallelism, "path")
+
+
 def scan_landing_by_prefix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Inbox files of the book-against-bank job with their side; fails when a side has none."""
     prefixes = [p for p, _ in side_prefixes(book_bank.rules())]
@@ -45,19 +50,19 @@ def scan_landing_by_prefix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parse_landing_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every bank-statement CSV file of the inbox as rows of text columns, with its path."""
-    files = side_files(listing(spark, tables_dir), STATEMENT_PREFIX, [".csv"])
+    files = side_files(spread_listing(spark, tables_dir), STATEMENT_PREFIX, [".csv"])
     return parse_csv_files(files)
 
 
 def parse_landing_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first sheet of every workbook in the inbox as (path, sheet, row, column, value) cells."""
-    lst = listing(spark, tables_dir)
+    lst = spread_listing(spark, tables_dir)
     return read_workbook_cells(lst.where(lst["path"].endswith(".xlsx")))
 
 
 def parse_workbook_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sheet ``Portfolio`` of every portfolio workbook as a table; a workbook without it fails the job."""
-    files = side_files(listing(spark, tables_dir), PORTFOLIO_PREFIX, [".xlsx"])
+    files = side_files(spread_listing(spark, tables_dir), PORTFOLIO_PREFIX, [".xlsx"])
     return read_workbook_sheet(files, PORTFOLIO_SHEET, PORTFOLIO_SHEET_COLUMNS)
 
 
@@ -75,7 +80,7 @@ def reconcile_inbox(inbox: DataFrame, rules: dict, **options) -> Result:
 
 
 def _run(spark: SparkSession, tables_dir: str, rules: dict, job: str, out_dir: str | None) -> Result:
-    result = reconcile_inbox(listing(spark, tables_dir), rules)
+    result = reconcile_inbox(spread_listing(spark, tables_dir), rules)
     return write_and_reload(result, out_dir or new_run_dir(spark, job))
 
 

@@ -25,7 +25,7 @@ from tallymatch.result import Result
 from tallymatch.sinks.csv_sink import publish
 from tallymatch.sinks.fixed_width import fixed_width_lines, sink_fixed_width
 from tallymatch.sources.tables import read_table
-from tallymatch.workdir import has_checkpoint_root, new_run_dir
+from tallymatch.workdir import new_run_dir
 
 LOANS = "loan_payables"
 PORTFOLIO = "portfolio_report"
@@ -123,12 +123,9 @@ def export_fixed_width(spark: SparkSession, tables_dir: str, out_dir: str | None
 
     The report is also written as text part files, each led by the header
     and dashed rule (to ``out_dir``, or a fresh folder under the shared
-    checkpoint folder when the session names one).
+    checkpoint folder).
     """
     result = reconcile_loans(read_table(spark, tables_dir, LOANS), read_table(spark, tables_dir, PORTFOLIO))
     rows = result.stacked(OUTPUT_NAMES).select("LOAN_ID", F.col("AMOUNT").cast("string").alias("AMOUNT"), "reason")
-    if out_dir is None and has_checkpoint_root(spark):
-        out_dir = new_run_dir(spark, "export_fixed_width")
-    if out_dir is not None:
-        sink_fixed_width(rows, out_dir, REPORT_WIDTHS)
+    sink_fixed_width(rows, out_dir or new_run_dir(spark, "export_fixed_width"), REPORT_WIDTHS)
     return fixed_width_lines(rows, REPORT_WIDTHS)

@@ -120,6 +120,11 @@ def union_exceptions_payouts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result.unmatched_left.select(NAME, AMOUNT, REASON)
 
 
+def successful_payouts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bank payouts that arrived; others count for nothing, not even as exceptions."""
+    return read_table(spark, tables_dir, PAYOUTS).where("STATUS = 'SUCCESS'")
+
+
 def recon_payouts_by_account(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Successful payouts against payables per beneficiary and account.
 
@@ -129,6 +134,6 @@ def recon_payouts_by_account(spark: SparkSession, tables_dir: str, out_dir: str
     accounts.  Writes the three result folders and returns what it wrote.
     """
     result = reconcile(
-        read_table(spark, tables_dir, PAYOUTS), read_table(spark, tables_dir, PAYABLES), load_rules("payouts_by_account")
+        successful_payouts(spark, tables_dir), read_table(spark, tables_dir, PAYABLES), load_rules("payouts_by_account")
     )
     return publish(result, "recon_payouts_by_account", out_dir).stacked([NAME, "ACCOUNT", AMOUNT])

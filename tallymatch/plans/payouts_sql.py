@@ -94,7 +94,7 @@ paid AS (
          CASE WHEN STATUS = 'SUCCESS'
               THEN TRY_CAST(trim(replace(CASE WHEN AMOUNT = 'NA' THEN '' ELSE AMOUNT END, ',', '')) AS DECIMAL(28,6))
          END AS AMOUNT
-  FROM bank_payouts
+  FROM bank_payouts WHERE STATUS = 'SUCCESS'
 ),
 paid_totals AS (
   SELECT BENEFICIARY_NAME, BENEFICIARY_ACCOUNT, CAST(SUM(AMOUNT) AS DECIMAL(28,6)) AS AMOUNT

@@ -108,14 +108,8 @@ def publish(result: Result, job: str, out_dir: str | None = None) -> Result:
     """Write a job's three result folders and return the result read back from them.
 
     Without ``out_dir`` a fresh folder under the session's shared checkpoint
-    folder is used; when the session names none, nothing is written and the
-    lazy result is returned.
+    folder is used; a session that names none is an error.
     """
-    from tallymatch.workdir import has_checkpoint_root, new_run_dir
-
-    spark = result.matched.sparkSession
-    if out_dir is None:
-        if not has_checkpoint_root(spark):
-            return result
-        out_dir = new_run_dir(spark, job)
-    return write_and_reload(result, out_dir)
+    from tallymatch.workdir import new_run_dir
+
+    return write_and_reload(result, out_dir or new_run_dir(result.matched.sparkSession, job))

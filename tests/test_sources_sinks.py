@@ -16,7 +16,7 @@ from tallymatch.errors import SourceError
 from tallymatch.result import Result
 from tallymatch.sinks.csv_sink import read_csv_folder, sink_csv, sink_results
 from tallymatch.sinks.fixed_width import fixed_width_lines, sink_fixed_width
-from tallymatch.sources.csv_files import parse_csv_files
+from tallymatch.sources.csv_files import parse_csv_files, read_csv_folder_files
 from tallymatch.sources.inbox import load_side
 from tallymatch.sources.landing import scan_by_prefix
 from tallymatch.sources.workbook import number_text, read_workbook_cells, read_workbook_sheet
@@ -81,10 +81,28 @@ def test_ragged_files_fall_back_and_both_readers_agree(spark):
     py_cols, m = _python_file(STATEMENT_A, columns, index)
     assert n == m == 4
     assert [c.to_pylist() for c in arrow_cols] == py_cols
-    # made-up file with a short row and a long row
-    ragged = b"a,b\r\n1\r\n2,3,4\r\n,\r\n"
+    # made-up file with a short row and a row that ends in an empty extra field
+    ragged = b"a,b\r\n1\r\n2,3,\r\n,\r\n"
     df = parse_csv_files(listing(spark, {"/in/r/R.csv": ragged}), with_path=False)
     assert sorted(map(tuple, df.collect()), key=str) == sorted([("1", None), ("2", "3"), (None, None)], key=str)
+    # made-up file with a value that has no column
+    longer = listing(spark, {"/in/r/R.csv": b"a,b\r\n2,3,4\r\n"})
+    with pytest.raises(Exception, match="R.csv: row 1 has values beyond"):
+        parse_csv_files(longer, ["a", "b"], with_path=False).collect()
+
+
+def test_header_of_any_length_keeps_its_columns(spark):
+    """Made-up file whose header has a quoted line break and over a MiB of names."""
+    names = [f"column {i} {'x' * 1000}" for i in range(1200)]
+    text = ",".join(["\"first\r\nline\"", *names, "AMOUNT"]) + "\r\n" + "1," * 1201 + "7\r\n"
+    df = parse_csv_files(listing(spark, {"/in/r/R.csv": text.encode()}), ["AMOUNT"], with_path=False)
+    assert [tuple(r) for r in df.collect()] == [("7",)]
+
+
+def test_folder_reader_takes_doubled_quotes(spark, scratch):
+    with open(f"{scratch}/a.csv", "w", encoding="utf-8") as f:
+        f.write('a,b\n"say ""hi"", twice",2\n')
+    assert [tuple(r) for r in read_csv_folder_files(spark, scratch).collect()] == [('say "hi", twice', "2")]
 
 
 def test_load_side_selects_by_prefix_and_names_missing_columns(spark):
