@@ -172,11 +172,11 @@ def train(docs: DataFrame, text_col: str = "text", order: int = 5, nodes: int =
                 yield pa.RecordBatch.from_arrays([pa.array(keys[part].view(np.int64)), pa.array(n[part])], names=["gram", "n"])
 
     counted = docs.select(F.col(text_col).alias("text")).mapInArrow(count, "gram long, n long")
-    longest = stage(counted.groupBy("gram").agg(F.sum("n").alias("n")), "grams")
+    level = stage(counted.groupBy("gram").agg(F.sum("n").alias("n")), "grams")
     kept, least = [], 1
     for length in range(size, 0, -1):
-        level = longest.groupBy(F.col("gram").bitwiseAND(F.lit((1 << 8 * length) - 1)).alias("gram")).agg(F.sum("n").alias("n"))
-        level = stage(level, "level")
+        if length < size:  # the counts of shorter grams add up those of the next longer ones
+            level = stage(level.groupBy(F.col("gram").bitwiseAND(F.lit((1 << 8 * length) - 1)).alias("gram")).agg(F.sum("n").alias("n")), "level")
         sizes = level.groupBy(F.floor(F.log2("n") * 8).alias("size")).agg(F.count("*").alias("grams"), F.min("n").alias("n")).orderBy(F.desc("size")).collect()
         total, enough = 0, None
         for row in sizes:
