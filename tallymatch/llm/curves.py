@@ -14,10 +14,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tallymatch.llm.staging import stage
-
-DIMENSIONS, BITS = 6, 10
+DIMENSIONS, BITS = 4, 13  # a key has 52 bits at most, which a double holds exactly
+MOST_BLOCKS = 1 << 16
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -83,60 +83,67 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
 
 def nearest(
     vectors: DataFrame, queries: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
-    count: int = 10, curves: int = 16, block: int = 1024, seed: int = 1,
+    count: int = 10, curves: int = 3, block: int = 2048, reach: int = 7, seed: int = 1,
 ) -> DataFrame:
     """The ``count`` nearest vectors found for each query: ``query``, ``rank``, ``id`` and ``distance``.
 
     Distances are Euclidean, in double precision; ties go to the smaller id,
     and a vector isn't its own neighbour.  Each of ``curves`` orderings is cut
-    into blocks of ``block`` vectors, and a query is compared with its own and
-    the two adjoining blocks.  Vectors that are null, zero, of another length
-    than most, or that hold null or non-finite components take no part.  Of
-    equal vectors, the ``count + 1`` with the smallest ids are enough to
-    answer exactly, so a vector in any number of copies makes no large group.
-    With fewer than ``count`` other vectors, all are returned.
+    into blocks of about ``block`` vectors, and a query is compared with its
+    own block and ``reach`` more on either side.  Blocks grow once there are
+    ``MOST_BLOCKS``, as every task holds their borders.  Vectors that are null,
+    zero, of another length than most, or that hold null or non-finite
+    components take no part.  Of equal vectors, the ``count + 1`` with the
+    smallest ids are enough to answer exactly, so a vector in any number of
+    copies makes no large group.  With fewer than ``count`` other vectors, all
+    are returned.
     """
     number = F.col("vector")
     sound = number.isNotNull() & F.forall(number, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(number, lambda x: x != 0)
-    named = [d.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("vector")).where(sound & F.col("id").isNotNull()) for d in (vectors, queries)]
+    kind = "array<float>" if vectors.schema[vector_col].dataType == queries.schema[vector_col].dataType == T.ArrayType(T.FloatType()) else "array<double>"
+    named = [d.select(F.col(id_col).alias("id"), F.col(vector_col).cast(kind).alias("vector")).where(sound & F.col("id").isNotNull()) for d in (vectors, queries)]
     length = named[0].groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    empty = "query long, rank int, id long, distance double"
     if length is None:
-        return vectors.sparkSession.createDataFrame([], empty)
+        return vectors.sparkSession.createDataFrame([], "query long, rank int, id long, distance double")
     base, asked = (d.where(F.size("vector") == length["n"]) for d in named)
-    copies = Window.partitionBy(F.xxhash64("vector"), "vector").orderBy("id")
-    base = base.dropDuplicates(["id", "vector"]).withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= count + 1).drop("copy")
-    shared = vectors.sparkSession.sparkContext.broadcast(axes_of(base.select("vector"), curves, seed))
+    mean, axes = axes_of(base.select("vector"), curves, seed)
+    shifts = np.random.default_rng(seed).uniform(0, 1, (curves, axes.shape[2]))
+
+    def keys(column: pa.Array) -> list[np.ndarray]:
+        x = _matrix(column) - mean
+        cells = ((x @ own + 4 + shift) / 9 * (1 << BITS) for own, shift in zip(axes, shifts, strict=True))
+        return [hilbert_keys(np.clip(c, 0, (1 << BITS) - 1), BITS) for c in cells]
+
+    def order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                yield pa.RecordBatch.from_arrays([pa.array(k.astype(np.float64)) for k in keys(batch["vector"])], names=names)
+
+    names = [f"curve{i}" for i in range(curves)]
+    parts = min(-(-length["count"] // block), MOST_BLOCKS)
+    ordered = base.select("vector").mapInArrow(order, ", ".join(f"{c} double" for c in names))
+    cuts = ordered.approxQuantile(names, [i / parts for i in range(1, parts)], 0.1 / parts) if parts > 1 else [[]] * curves
+    borders = vectors.sparkSession.sparkContext.broadcast([np.unique(c) for c in cuts])
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mean, axes = shared.value
-        shifts = np.random.default_rng(seed).uniform(0, 1, (curves, axes.shape[2]))
         for batch in batches:
             if not batch.num_rows:
                 continue
-            x = _matrix(batch["vector"]) - mean
-            keys = []
-            for own, shift in zip(axes, shifts, strict=True):
-                cells = np.clip((x @ own + 4 + shift) / 9 * (1 << BITS), 0, (1 << BITS) - 1)
-                keys.append(hilbert_keys(cells, BITS))
-            edges = pa.array(np.arange(0, batch.num_rows * curves + 1, curves, dtype=np.int32))
-            lists = pa.ListArray.from_arrays(edges, pa.array(np.array(keys).T.ravel()))
-            yield pa.RecordBatch.from_arrays([batch["id"], batch["vector"], batch["query"], lists], names=["id", "vector", "query", "keys"])
-
-    rows = base.withColumn("query", F.lit(False)).union(asked.dropDuplicates(["id", "vector"]).withColumn("query", F.lit(True)))
-    keyed = rows.mapInArrow(place, "id long, vector array<double>, query boolean, keys array<long>")
-    points = stage(keyed.select("id", "vector", "query", F.posexplode("keys").alias("curve", "key")), "curves")
-    ordered = points.select("curve", "key", "id", "query").repartitionByRange("curve", "key", "id").sortWithinPartitions("curve", "key", "id", "query")
-    ranked = stage(ordered.mapInArrow(_numbered, "part int, place long, curve int, id long, query boolean"), "order")
-    sizes = {r["part"]: r["n"] for r in ranked.groupBy("part").agg(F.max("place").alias("n")).collect()}
-    starts, total = [], 0
-    for part in range(max(sizes, default=-1) + 1):
-        starts.append(total)
-        total += sizes.get(part, -1) + 1
-    offset = F.element_at(F.array(*map(F.lit, starts)), F.col("part") + 1) if starts else F.lit(0)
-    blocks = ranked.withColumn("block", F.floor((F.col("place") + offset) / block))
-    around = F.when(F.col("query"), F.array(*(F.col("block") + i for i in (-1, 0, 1)))).otherwise(F.array("block"))
-    members = blocks.select("curve", "id", "query", F.explode(around).alias("block")).join(points.select("curve", "id", "query", "vector"), ["curve", "id", "query"])
+            around = np.arange(-reach, reach + 1) if batch["query"][0].as_py() else np.zeros(1, np.int64)
+            blocks = [(np.searchsorted(b, k, "right")[:, None] + around) | i << 32 for i, (b, k) in enumerate(zip(borders.value, keys(batch["vector"]), strict=True))]
+            inside = [((b & 0xFFFFFFFF) <= len(border)) & (b >> 32 == i) for i, (b, border) in enumerate(zip(blocks, borders.value, strict=True))]
+            blocks, inside = np.hstack(blocks), np.hstack(inside)
+            edges = np.append(0, np.cumsum(inside.sum(axis=1))).astype(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(edges), pa.array(blocks[inside]))
+            yield pa.RecordBatch.from_arrays([batch["id"], batch["vector"], batch["query"], lists], names=["id", "vector", "query", "blocks"])
+
+    copies = Window.partitionBy("vector").orderBy("id")
+    few = base.withColumn("copy", F.dense_rank().over(copies)).where(F.col("copy") <= count + 1).select("id", "vector").dropDuplicates()
+    placed = [
+        rows.withColumn("query", F.lit(query)).mapInArrow(place, f"id long, vector {kind}, query boolean, blocks array<long>")
+        for rows, query in ((few, False), (asked.dropDuplicates(), True))
+    ]
+    members = placed[0].union(placed[1]).select("id", "vector", "query", F.explode("blocks").alias("block"))
 
     def compare(table: pa.Table) -> pa.Table:
         query = table["query"].to_numpy()
@@ -145,24 +152,15 @@ def nearest(
         others, candidates = x[~query], ids[~query]
         for own, vector in zip(ids[query], x[query], strict=True):
             distance = np.sqrt(((others - vector) ** 2).sum(axis=1))
-            best = np.lexsort((candidates, distance))[: count + 1]
+            near = np.arange(len(distance))
+            if len(distance) > count + 1:
+                near = np.flatnonzero(distance <= np.partition(distance, count)[count])
+            best = near[np.lexsort((candidates[near], distance[near]))][: count + 1]
             best = best[candidates[best] != own][:count]
             found.append((np.full(len(best), own), candidates[best], distance[best]))
         columns = [np.concatenate(c) for c in zip(*found, strict=True)] if found else [np.zeros(0, np.int64)] * 2 + [np.zeros(0)]
         return pa.table(dict(zip(("query", "id", "distance"), columns, strict=True)))
 
-    near = members.groupBy("curve", "block").applyInArrow(compare, "query long, id long, distance double").distinct()
+    near = members.groupBy("block").applyInArrow(compare, "query long, id long, distance double")
     rank = F.row_number().over(Window.partitionBy("query").orderBy("distance", "id")).alias("rank")
-    return near.select("query", rank, "id", "distance").where(F.col("rank") <= count)
-
-
-def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Number the rows of a partition."""
-    from pyspark import TaskContext
-
-    part, place = TaskContext.get().partitionId(), 0
-    for batch in batches:
-        count = batch.num_rows
-        numbers = [pa.array(np.full(count, part, np.int32)), pa.array(np.arange(place, place + count))]
-        yield pa.RecordBatch.from_arrays([*numbers, batch["curve"], batch["id"], batch["query"]], names=["part", "place", "curve", "id", "query"])
-        place += count
+    return near.repartition("query").dropDuplicates().select("query", rank, "id", "distance").where(F.col("rank") <= count)
