@@ -159,17 +159,9 @@ def train(docs: DataFrame, text_col: str = "text", order: int = 5, nodes: int =
     size = order + 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, np.ndarray]] = []
-        for batch in batches:
-            for _, data, offsets in blocks(batch["text"], 1 << 21):
-                held.append(np.unique(grams(data, offsets, size)[0], return_counts=True))
-                if sum(len(k) for k, _ in held) > 4_000_000:
-                    held = [_summed(held)]
-        if held:
-            keys, n = _summed(held)
-            for low in range(0, len(keys), 100_000):
-                part = slice(low, low + 100_000)
-                yield pa.RecordBatch.from_arrays([pa.array(keys[part].view(np.int64)), pa.array(n[part])], names=["gram", "n"])
+        texts = (block for batch in batches for block in blocks(batch["text"], 1 << 21))
+        counts = (np.unique(grams(data, offsets, size)[0], return_counts=True) for _, data, offsets in texts)
+        yield from _summed_batches(counts, "gram", "n")
 
     counted = docs.select(F.col(text_col).alias("text")).mapInArrow(count, "gram long, n long")
     level = stage(counted.groupBy("gram").agg(F.sum("n").alias("n")), "grams")
@@ -197,6 +189,25 @@ def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.
     return keys, np.bincount(place, np.concatenate([n for _, n in parts])).astype(np.int64)
 
 
+def _summed_batches(parts: Iterator[tuple[np.ndarray, np.ndarray]], key: str, number: str, most: int = 2_000_000) -> Iterator[pa.RecordBatch]:
+    """Add up counts of equal keys while about ``most`` keys are held; a key may come more than once."""
+    held: list[tuple[np.ndarray, np.ndarray]] = []
+    for part in parts:
+        held.append(part)
+        if sum(len(k) for k, _ in held) > most:
+            held = [_summed(held)]
+            if len(held[0][0]) > most // 2:
+                yield from _batches(*held.pop(), key, number)
+    if held:
+        yield from _batches(*_summed(held), key, number)
+
+
+def _batches(keys: np.ndarray, n: np.ndarray, key: str, number: str) -> Iterator[pa.RecordBatch]:
+    for low in range(0, len(keys), 100_000):
+        part = slice(low, low + 100_000)
+        yield pa.RecordBatch.from_arrays([pa.array(keys[part].view(np.int64)), pa.array(n[part])], names=[key, number])
+
+
 def score(docs: DataFrame, model: tuple[list[Level], float], text_col: str = "text") -> DataFrame:
     """Add ``score``, each text's decimal log probability, its end included, to ``row``, a struct of the input's columns.
 
@@ -239,16 +250,8 @@ def word_scores(docs: DataFrame, training: str, text_col: str = "text", frequent
             yield row, np.concatenate([words.hashes(), np.full(count, end)]), np.concatenate([words.row, np.arange(count)])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, np.ndarray]] = []
-        for batch in batches:
-            held += [np.unique(h, return_counts=True) for _, h, _ in tokens(batch)]
-            if sum(len(k) for k, _ in held) > 2_000_000:
-                held = [_summed(held)]
-        if held:
-            keys, n = _summed(held)
-            for low in range(0, len(keys), 100_000):
-                part = slice(low, low + 100_000)
-                yield pa.RecordBatch.from_arrays([pa.array(keys[part].view(np.int64)), pa.array(n[part])], names=["token", "c"])
+        counts = (np.unique(h, return_counts=True) for batch in batches for _, h, _ in tokens(batch))
+        yield from _summed_batches(counts, "token", "c")
 
     vocabulary = stage(keyed.where("trained").select("text").mapInArrow(count, "token long, c long").groupBy("token").agg(F.sum("c").alias("c")), "words")
     total, kinds = vocabulary.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
