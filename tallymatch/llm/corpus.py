@@ -143,7 +143,8 @@ def language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     training = "coalesce(crc32(cast(cast(doc_id as string) as binary)) % 7, 0) != 2"
-    model = ppm.train(docs.where(training))
-    scored = ppm.score(docs, model).select("row.doc_id", "row.text", "score")
-    words = ppm.word_scores(scored, training)
-    return words.select("row.doc_id", (~F.col("trained")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "row.score")
+    looked, others = ppm.partial_scores(docs, ppm.train(docs.where(training)))
+    words = ppm.word_scores(looked.select("row.*", "number", "common"), training)
+    score = F.col("row.common") + F.coalesce("others", F.lit(0.0))
+    joined = words.join(others, F.col("row.number") == others["number"], "left")
+    return joined.select("row.doc_id", (~F.col("trained")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", score.alias("score"))

@@ -14,8 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,6 +22,7 @@ from tallymatch.llm.staging import stage
 from tallymatch.llm.textbuf import Words, blocks
 
 EDGE = 255  # stands before and after each text; no byte of UTF-8
+SHARED = 3  # bytes at the end of a context by which grams are grouped
 _EMPTY = np.uint64(2**64 - 1)
 
 
@@ -111,7 +111,7 @@ def trie(counts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[list[Level], floa
     return levels, -float(np.log10(max(1, 256 - root)))
 
 
-def log_probabilities(levels: list[Level], unseen: float, keys: np.ndarray) -> np.ndarray:
+def _predicted(levels: list[Level], unseen: float, keys: np.ndarray) -> np.ndarray:
     """Decimal log probability of each gram's last byte after the bytes before it."""
     out = np.zeros(len(keys))
     left, gram = np.arange(len(keys)), keys
@@ -150,11 +150,11 @@ def grams(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray,
     return keys, first
 
 
-def train(docs: DataFrame, text_col: str = "text", order: int = 5, nodes: int = 400_000) -> tuple[list[Level], float]:
-    """Count contexts of up to ``order`` bytes, 6 at most, over all of ``docs``.
+def train(docs: DataFrame, text_col: str = "text", order: int = 5) -> tuple[DataFrame, int]:
+    """Count what follows contexts of ``order`` bytes, 6 at most, over all of ``docs``.
 
-    Of each length, the ``nodes`` most frequent grams at most stay in the
-    trie, which bounds the model that every task receives.
+    The model is the table of all grams (context and next byte) with their
+    counts, and the length of a gram.  It grows with the texts.
     """
     size = order + 1
 
@@ -164,22 +164,49 @@ def train(docs: DataFrame, text_col: str = "text", order: int = 5, nodes: int =
         yield from _summed_batches(counts, "gram", "n")
 
     counted = docs.select(F.col(text_col).alias("text")).mapInArrow(count, "gram long, n long")
-    level = stage(counted.groupBy("gram").agg(F.sum("n").alias("n")), "grams")
-    kept, least = [], 1
-    for length in range(size, 0, -1):
-        if length < size:  # the counts of shorter grams add up those of the next longer ones
-            level = stage(level.groupBy(F.col("gram").bitwiseAND(F.lit((1 << 8 * length) - 1)).alias("gram")).agg(F.sum("n").alias("n")), "level")
-        sizes = level.groupBy(F.floor(F.log2("n") * 8).alias("size")).agg(F.count("*").alias("grams"), F.min("n").alias("n")).orderBy(F.desc("size")).collect()
-        total, enough = 0, None
-        for row in sizes:
-            total += row["grams"]
-            if total > nodes:
-                break
-            enough = row["n"]
-        least = 1 if total <= nodes else min(least, enough or sizes[0]["n"]) if kept and least > 1 else enough or sizes[0]["n"]
-        rows = level.where(F.col("n") >= least).toPandas()
-        kept.append((rows["gram"].to_numpy(np.int64).view(np.uint64), rows["n"].to_numpy(np.int64)))
-    return trie(kept[::-1])
+    return stage(counted.groupBy("gram").agg(F.sum("n").alias("n")), "grams"), size
+
+
+def chances(counts: DataFrame, size: int, asked: DataFrame) -> DataFrame:
+    """``gram`` and ``chance``, the decimal log probability of its last byte, for each different gram of ``asked``.
+
+    Grams whose contexts end in the same ``SHARED`` bytes meet in one group,
+    which holds all that is known of their longer contexts.  Counts of shorter
+    grams, whose number is bounded by their length, are sent to every task.
+    """
+    spark = counts.sparkSession
+    ends = counts.groupBy(F.col("gram").bitwiseAND(F.lit((1 << 8 * min(SHARED, size)) - 1)).alias("gram")).agg(F.sum("n").alias("n")).toArrow()
+    short = spark.sparkContext.broadcast((ends["gram"].to_numpy().view(np.uint64), ends["n"].to_numpy()))
+    groups = max(int(spark.conf.get("spark.sql.shuffle.partitions")), counts.count() // 1_000_000)
+
+    def predict(table: pa.Table) -> pa.Table:
+        keys, n = table["gram"].to_numpy().view(np.uint64), table["n"].to_numpy()
+        known = n > 0
+        longer = _by_length(keys[known], n[known], size, SHARED + 1)
+        levels, unseen = trie(_by_length(*short.value, min(SHARED, size), 1) + longer)
+        wanted = keys[~known]
+        return pa.table({"gram": wanted.view(np.int64), "chance": _predicted(levels, unseen, wanted)})
+
+    rows = counts.select("gram", "n").union(asked.select("gram").distinct().withColumn("n", F.lit(0).cast("long")))
+    shared = F.shiftright("gram", 8).bitwiseAND(F.lit((1 << 8 * SHARED) - 1))
+    return rows.groupBy(F.pmod(F.xxhash64(shared), F.lit(groups)).alias("group")).applyInArrow(predict, "gram long, chance double")
+
+
+def log_probabilities(counts: DataFrame, size: int, keys: np.ndarray) -> np.ndarray:
+    """Decimal log probability of each gram's last byte after the bytes before it, for a few grams."""
+    asked = counts.sparkSession.createDataFrame([(int(k),) for k in keys], "gram long")
+    found = {row["gram"]: row["chance"] for row in chances(counts, size, asked).collect()}
+    return np.array([found[int(k)] for k in keys])
+
+
+def _by_length(keys: np.ndarray, n: np.ndarray, longest: int, shortest: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Counts of the grams' ends of each length, shortest first."""
+    out = []
+    for length in range(longest, shortest - 1, -1):
+        keys, place = np.unique(keys & np.uint64((1 << 8 * length) - 1), return_inverse=True)
+        n = np.bincount(place, n, len(keys)).astype(np.int64)
+        out.append((keys, n))
+    return out[::-1]
 
 
 def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -208,24 +235,66 @@ def _batches(keys: np.ndarray, n: np.ndarray, key: str, number: str) -> Iterator
         yield pa.RecordBatch.from_arrays([pa.array(keys[part].view(np.int64)), pa.array(n[part])], names=[key, number])
 
 
-def score(docs: DataFrame, model: tuple[list[Level], float], text_col: str = "text") -> DataFrame:
-    """Add ``score``, each text's decimal log probability, its end included, to ``row``, a struct of the input's columns.
+def _least_count(counts: DataFrame, column: str, most: int) -> int:
+    """A count that at most ``most`` rows reach."""
+    sizes = counts.groupBy(F.floor(F.log2(column) * 8).alias("size")).agg(F.count("*").alias("rows"), F.min(column).alias("least")).orderBy(F.desc("size")).collect()
+    above, least = 0, 2**62
+    for row in sizes:
+        above += row["rows"]
+        if above > most:
+            break
+        least = row["least"]
+    return least
 
-    A null text is scored as an empty one.
+
+def _lists(values: list[np.ndarray]) -> pa.ListArray:
+    edges = np.concatenate([[0], np.cumsum([len(x) for x in values])]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(edges), pa.array(np.concatenate(values) if values else np.zeros(0, np.int64)))
+
+
+def partial_scores(docs: DataFrame, model: tuple[DataFrame, int], text_col: str = "text", frequent: int = 1_000_000) -> tuple[DataFrame, DataFrame]:
+    """Each text's decimal log probability in two parts, to be added up by ``number``.
+
+    The first frame has ``row`` (a struct of the input's columns), ``number``
+    and ``common``, the part of the ``frequent`` most common grams, which are
+    sent to every task.  The second has ``number`` and ``others``, the part of
+    all other grams, looked up by a join; texts without any are missing there.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(cloudpickle.dumps(model))
+    counts, size = model
+    total = F.sum("n").over(Window.partitionBy(F.shiftright("gram", 8)))
+    chance = F.log10(F.col("n") - 0.5) - F.log10(total)
+    common = counts.select("gram", "n", chance.alias("chance")).where(F.col("n") >= _least_count(counts, "n", frequent)).select("gram", "chance").toArrow()
+    known = docs.sparkSession.sparkContext.broadcast((common["gram"].to_numpy().view(np.uint64), common["chance"].to_numpy()))
 
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        levels, unseen = cloudpickle.loads(shared.value)
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, logs = known.value
+        table, logs = Table(keys), np.append(logs, 0.0)
         for batch in batches:
-            scores = np.zeros(batch.num_rows)
+            sums = np.zeros(batch.num_rows)
+            rare: list[np.ndarray] = []
             for row, data, offsets in blocks(batch["text"]):
-                keys, first = grams(data, offsets, len(levels))
-                scores[row : row + len(offsets) - 1] = np.add.reduceat(log_probabilities(levels, unseen, keys), first[:-1])
-            yield pa.RecordBatch.from_arrays([batch["row"], pa.array(scores)], names=["row", "score"])
+                own, first = grams(data, offsets, size)
+                found = table.find(own)
+                sums[row : row + len(offsets) - 1] = np.add.reduceat(logs[found], first[:-1])
+                left = np.flatnonzero(found < 0)
+                rare += np.split(own[left].view(np.int64), np.searchsorted(left, first[1:-1]))
+            yield pa.RecordBatch.from_arrays([batch["row"], pa.array(sums), _lists(rare)], names=["row", "common", "rare"])
 
     keyed = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"))
-    return keyed.mapInArrow(weigh, T.StructType([keyed.schema["row"], T.StructField("score", T.DoubleType())]))
+    schema = T.StructType([keyed.schema["row"], T.StructField("common", T.DoubleType()), T.StructField("rare", T.ArrayType(T.LongType()))])
+    looked = stage(keyed.mapInArrow(look_up, schema).withColumn("number", F.monotonically_increasing_id()), "scores")
+    rare = looked.select("number", F.explode("rare").alias("gram"))
+    others = rare.join(chances(counts, size, rare), "gram").groupBy("number").agg(F.sum("chance").alias("others"))
+    return looked.drop("rare"), others
+
+
+def score(docs: DataFrame, model: tuple[DataFrame, int], text_col: str = "text", frequent: int = 1_000_000) -> DataFrame:
+    """Add ``score``, each text's decimal log probability, its end included, to ``row``, a struct of the input's columns.
+
+    A null text is scored as an empty one.
+    """
+    looked, others = partial_scores(docs, model, text_col, frequent)
+    return looked.join(others, "number", "left").select("row", (F.col("common") + F.coalesce("others", F.lit(0.0))).alias("score"))
 
 
 def word_scores(docs: DataFrame, training: str, text_col: str = "text", frequent: int = 200_000) -> DataFrame:
@@ -234,14 +303,15 @@ def word_scores(docs: DataFrame, training: str, text_col: str = "text", frequent
     Words stand between ASCII white space, A-Z lower-cased, and each text ends
     with one more token.  With ``c`` the count of a token in the rows that meet
     ``training``, ``N`` of all and ``V`` of different ones, a token's
-    probability is ``(c + 1) / (N + V + 1)``.  Returns ``row``, ``trained``,
-    ``n_tokens``, ``n_known``, ``train_tokens`` and ``base_score``.
+    probability is ``(c + 1) / (N + V + 1)``.  Returns ``row`` (a struct of the
+    columns other than the text), ``trained``, ``n_tokens``, ``n_known``,
+    ``train_tokens`` and ``base_score``.
 
     Counts of the ``frequent`` most common tokens are sent to every task; rarer
     ones are looked up by a join.
     """
     end = np.uint64(0x5851F42D4C957F2D)
-    keyed = docs.select(F.struct("*").alias("row"), F.expr(training).alias("trained"), F.col(text_col).alias("text"))
+    keyed = docs.select(F.struct(*(c for c in docs.columns if c != text_col)).alias("row"), F.expr(training).alias("trained"), F.col(text_col).alias("text"))
 
     def tokens(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         for row, data, offsets in blocks(batch["text"], 1 << 20):
@@ -255,15 +325,9 @@ def word_scores(docs: DataFrame, training: str, text_col: str = "text", frequent
 
     vocabulary = stage(keyed.where("trained").select("text").mapInArrow(count, "token long, c long").groupBy("token").agg(F.sum("c").alias("c")), "words")
     total, kinds = vocabulary.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
-    sizes = vocabulary.groupBy(F.floor(F.log2("c") * 8).alias("size")).agg(F.count("*").alias("n"), F.min("c").alias("c")).orderBy(F.desc("size")).collect()
-    above, least = 0, 2**62
-    for row in sizes:
-        above += row["n"]
-        if above > frequent:
-            break
-        least = row["c"]
-    common = vocabulary.where(F.col("c") >= least).toPandas()
-    known = docs.sparkSession.sparkContext.broadcast((common["token"].to_numpy(np.int64).view(np.uint64), common["c"].to_numpy(np.int64)))
+    least = _least_count(vocabulary, "c", frequent)
+    common = vocabulary.where(F.col("c") >= least).toArrow()
+    known = docs.sparkSession.sparkContext.broadcast((common["token"].to_numpy().view(np.uint64), common["c"].to_numpy()))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts = known.value
@@ -282,10 +346,8 @@ def word_scores(docs: DataFrame, training: str, text_col: str = "text", frequent
                 left = np.flatnonzero(found < 0)
                 left = left[np.argsort(rows[left], kind="stable")]
                 rare += np.split(hashes[left].view(np.int64), np.searchsorted(rows[left], np.arange(1, size)))
-            edges = np.concatenate([[0], np.cumsum([len(x) for x in rare])]).astype(np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(edges), pa.array(np.concatenate(rare) if rare else np.zeros(0, np.int64)))
             numbers = [pa.array(x.astype(np.int64)) for x in (sizes, hits)]
-            yield pa.RecordBatch.from_arrays([batch["row"], batch["trained"], *numbers, pa.array(sums), lists], names=["row", "trained", "n_tokens", "hits", "sums", "rare"])
+            yield pa.RecordBatch.from_arrays([batch["row"], batch["trained"], *numbers, pa.array(sums), _lists(rare)], names=["row", "trained", "n_tokens", "hits", "sums", "rare"])
 
     fields = [keyed.schema["row"], keyed.schema["trained"], *(T.StructField(c, T.LongType()) for c in ("n_tokens", "hits"))]
     schema = T.StructType([*fields, T.StructField("sums", T.DoubleType()), T.StructField("rare", T.ArrayType(T.LongType()))])

@@ -204,6 +204,24 @@ def test_byte_model_is_a_distribution_and_beats_single_bytes(spark):
     assert single < 0 and held > 0.6 * single
 
 
+def test_rare_byte_sequences_count_in_scores(spark):
+    """However few grams are sent to the tasks, a text's score is that of the whole model."""
+    import numpy as np
+
+    rng = random.Random(6)
+    rows = [(i, sentence(rng, 40), "s", 1) for i in range(60)] + [(60, None, "s", 1), (61, "", "s", 1), (62, "zzz unseen é", "s", 1)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    model = ppm.train(docs.where("doc_id < 50"))
+    few, all_sent = ({r[0]: r[1] for r in ppm.score(docs, model, frequent=n).select("row.doc_id", "score").collect()} for n in (20, 10**6))
+    assert few == pytest.approx(all_sent)
+    seen = Counter(g for i, t, *_ in rows[:50] for g in ppm.grams(np.frombuffer(t.encode(), np.uint8), np.array([0, len(t.encode())]), 6)[0].tolist())
+    follows: Counter = Counter()
+    for gram, n in seen.items():
+        follows[gram >> 8] += n
+    own = ppm.grams(np.frombuffer(rows[0][1].encode(), np.uint8), np.array([0, len(rows[0][1].encode())]), 6)[0].tolist()
+    assert few[0] == pytest.approx(sum(np.log10((seen[g] - 0.5) / follows[g >> 8]) for g in own))
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert suffix_dedup.remove_repeats(none).count() == 0
