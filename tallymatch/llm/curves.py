@@ -8,7 +8,7 @@ all are ranked by exact distance.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -81,17 +81,59 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
     return vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
 
 
+def _gaps(base: DataFrame, tried: pa.Table, blocks_of: Callable[[np.ndarray], np.ndarray], count: int) -> np.ndarray:
+    """How many blocks lie between each tried query and its true neighbours, one column for each ordering."""
+    if not tried.num_rows:
+        return np.zeros((0, 1), np.int64)
+    sent = base.sparkSession.sparkContext.broadcast((tried["id"].to_numpy(), _matrix(tried["vector"].combine_chunks())))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, asked = sent.value
+        ids, x = own[:0], asked[:0]
+        for batch in batches:
+            ids, x = np.append(ids, batch["id"].to_numpy()), np.vstack([x, _matrix(batch["vector"])]) if batch.num_rows else x
+            distance = (x**2).sum(axis=1) - 2 * asked @ x.T
+            distance[own[:, None] == ids] = np.inf
+            near = np.argsort(distance, axis=1)[:, :count]
+            kept, place = np.unique(near, return_inverse=True)
+            found = np.take_along_axis(distance, near, axis=1).ravel()
+            ids, x, place = ids[kept], x[kept], place.ravel()
+        if len(ids):
+            query = np.repeat(np.arange(len(own)), near.shape[1])
+            gaps = np.abs(blocks_of(asked)[query] - blocks_of(x)[place])
+            some = np.isfinite(found)
+            columns = [pa.array(query[some]), pa.array(found[some]), pa.array(list(gaps[some]), pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, names=["query", "distance", "gaps"])
+
+    rank = F.row_number().over(Window.partitionBy("query").orderBy("distance"))
+    found = base.select("id", "vector").mapInArrow(search, "query long, distance double, gaps array<long>").withColumn("rank", rank)
+    gaps = found.where(F.col("rank") <= count).select("gaps").toArrow()["gaps"].to_pylist()
+    return np.array(gaps, np.int64) if gaps else np.zeros((0, 1), np.int64)
+
+
+def _window(gaps: np.ndarray, recall: float) -> tuple[int, int]:
+    """Number of orderings, and of blocks on either side, that reach the share ``recall`` with the fewest comparisons."""
+    if not len(gaps):
+        return 1, 0
+    nearest_on = np.minimum.accumulate(gaps, axis=1)
+    reaches = np.quantile(nearest_on, recall, axis=0, method="higher").astype(int)
+    used = int(np.argmin(np.arange(1, len(reaches) + 1) * (reaches + 1)))
+    return used + 1, int(reaches[used])
+
+
 def nearest(
     vectors: DataFrame, queries: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
-    count: int = 10, curves: int = 3, block: int = 2048, reach: int = 7, seed: int = 1,
+    count: int = 10, curves: int = 8, block: int = 2048, recall: float = 0.95, trials: int = 200, seed: int = 1,
 ) -> DataFrame:
     """The ``count`` nearest vectors found for each query: ``query``, ``rank``, ``id`` and ``distance``.
 
     Distances are Euclidean, in double precision; ties go to the smaller id,
-    and a vector isn't its own neighbour.  Each of ``curves`` orderings is cut
-    into blocks of about ``block`` vectors, and a query is compared with its
-    own block and ``reach`` more on either side.  Blocks grow once there are
-    ``MOST_BLOCKS``, as every task holds their borders.  Vectors that are null,
+    and a vector isn't its own neighbour.  Each ordering is cut into blocks of
+    about ``block`` vectors, and a query is compared with its own block and
+    some more on either side.  How many more, and on how many orderings, up to
+    ``curves``, follows from a full search for ``trials`` of the queries: as
+    many as find the share ``recall`` of their neighbours.  Blocks grow once
+    there are ``MOST_BLOCKS``, as every task holds their borders.  Vectors that are null,
     zero, of another length than most, or that hold null or non-finite
     components take no part.  Of equal vectors, the ``count + 1`` with the
     smallest ids are enough to answer exactly, so a vector in any number of
@@ -109,15 +151,15 @@ def nearest(
     mean, axes = axes_of(base.select("vector"), curves, seed)
     shifts = np.random.default_rng(seed).uniform(0, 1, (curves, axes.shape[2]))
 
-    def keys(column: pa.Array) -> list[np.ndarray]:
-        x = _matrix(column) - mean
-        cells = ((x @ own + 4 + shift) / 9 * (1 << BITS) for own, shift in zip(axes, shifts, strict=True))
+    def keys(x: np.ndarray) -> list[np.ndarray]:
+        x = x - mean
+        cells = ((x @ own + 4 + shift) / 9 * (1 << BITS) for own, shift in zip(axes, shifts, strict=False))
         return [hilbert_keys(np.clip(c, 0, (1 << BITS) - 1), BITS) for c in cells]
 
     def order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                yield pa.RecordBatch.from_arrays([pa.array(k.astype(np.float64)) for k in keys(batch["vector"])], names=names)
+                yield pa.RecordBatch.from_arrays([pa.array(k.astype(np.float64)) for k in keys(_matrix(batch["vector"]))], names=names)
 
     names = [f"curve{i}" for i in range(curves)]
     parts = min(-(-length["count"] // block), MOST_BLOCKS)
@@ -125,13 +167,20 @@ def nearest(
     cuts = ordered.approxQuantile(names, [i / parts for i in range(1, parts)], 0.1 / parts) if parts > 1 else [[]] * curves
     borders = vectors.sparkSession.sparkContext.broadcast([np.unique(c) for c in cuts])
 
+    def blocks_of(x: np.ndarray) -> np.ndarray:
+        return np.stack([np.searchsorted(b, k, "right") for b, k in zip(borders.value, keys(x), strict=False)], axis=1)
+
+    tried = asked.select("id", "vector").dropDuplicates(["id"]).orderBy(F.xxhash64("id"), "id").limit(trials).toArrow()
+    used, reach = _window(_gaps(base, tried, blocks_of, count), recall)
+    axes = axes[:used]
+
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
             around = np.arange(-reach, reach + 1) if batch["query"][0].as_py() else np.zeros(1, np.int64)
-            blocks = [(np.searchsorted(b, k, "right")[:, None] + around) | i << 32 for i, (b, k) in enumerate(zip(borders.value, keys(batch["vector"]), strict=True))]
-            inside = [((b & 0xFFFFFFFF) <= len(border)) & (b >> 32 == i) for i, (b, border) in enumerate(zip(blocks, borders.value, strict=True))]
+            blocks = [(own[:, None] + around) | i << 32 for i, own in enumerate(blocks_of(_matrix(batch["vector"])).T)]
+            inside = [((b & 0xFFFFFFFF) <= len(borders.value[i])) & (b >> 32 == i) for i, b in enumerate(blocks)]
             blocks, inside = np.hstack(blocks), np.hstack(inside)
             edges = np.append(0, np.cumsum(inside.sum(axis=1))).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(edges), pa.array(blocks[inside]))

@@ -194,6 +194,19 @@ def test_byte_model_is_a_distribution_and_beats_single_bytes(spark):
 
     rng = random.Random(4)
     common = [sentence(rng, 1) for _ in range(40)]
+def test_neighbours_are_found_in_a_table_of_many_blocks(spark):
+    import numpy as np
+
+    x = np.random.default_rng(5).normal(size=(20_000, 12))
+    vectors = spark.createDataFrame([(i, v) for i, v in enumerate(x.tolist())], "vec_id long, embedding array<double>")
+    found = {(r["query"], r["id"]) for r in curves.nearest(vectors, vectors.where("vec_id % 200 = 0"), block=50).collect()}
+    right = 0
+    for q in range(0, 20_000, 200):
+        order = np.argsort(((x - x[q]) ** 2).sum(axis=1))[1:11]
+        right += sum((q, int(i)) in found for i in order)
+    assert right >= 0.9 * 1000
+
+
     docs = spark.createDataFrame([(i, " ".join(rng.choice(common) for _ in range(50)), "s", 1) for i in range(200)], SCHEMA)
     model = ppm.train(docs.where("doc_id < 150"), order=3)
     for context in (b"\xff\xff\xff", b" ab", b"zzz", b"c d"):
