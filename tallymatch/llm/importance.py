@@ -21,7 +21,8 @@ from tallymatch.llm.textbuf import WORDS, Words, blocks
 
 BUCKET_BITS = 18
 PRIOR = 5.0  # documents that each bucket has beforehand in either model
-CLEAR = 1.0  # smaller log ratios are noise of rare words and count as 0
+CLEAR = 3.0  # log ratios of fewer standard errors are noise and count as 0
+USUAL = 400  # different words of the text length that weights are scaled to
 
 KINDS = WORDS.copy()  # punctuation is a kind of its own
 KINDS[33:48] = KINDS[58:65] = KINDS[91:97] = KINDS[123:127] = 2
@@ -41,12 +42,17 @@ def ngram_buckets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
 
 def log_ratios(raw: np.ndarray, target: np.ndarray, raw_docs: int, target_docs: int) -> np.ndarray:
     """Log of each bucket's share of target documents over its share of raw ones."""
-    ratio = np.log((target + PRIOR) / (raw * (target_docs / max(raw_docs, 1)) + PRIOR))
-    return np.where(np.abs(ratio) < CLEAR, 0.0, ratio)
+    expected = raw * (target_docs / max(raw_docs, 1)) + PRIOR
+    ratio = np.log((target + PRIOR) / expected)
+    return np.where(np.abs(ratio) * np.sqrt(expected) < CLEAR, 0.0, ratio)
 
 
 def log_weights(docs: DataFrame, sample: DataFrame, id_col: str, text_col: str, most_labels: int) -> tuple[DataFrame, float]:
-    """Every document's log weight, and the weight that best parts the sample's classes."""
+    """Every document's log weight, and the weight that best parts the sample's classes.
+
+    The sum over a text's words spreads with the root of their number, by which
+    it is scaled: long texts don't stray further from 0 by chance.
+    """
     chosen = sample.select(F.xxhash64("id").alias("id"), "target").orderBy("id", "target").limit(most_labels).toPandas()
     chosen = chosen.drop_duplicates("id")
     known = docs.sparkSession.sparkContext.broadcast((chosen["id"].to_numpy(np.int64), chosen["target"].to_numpy(bool)))
@@ -86,7 +92,8 @@ def log_weights(docs: DataFrame, sample: DataFrame, id_col: str, text_col: str,
             weights = np.zeros(batch.num_rows)
             for row, data, offsets in blocks(batch["text"]):
                 rows, buckets = ngram_buckets(data, offsets)
-                weights[row : row + len(offsets) - 1] = np.bincount(rows, ratios.value[buckets], len(offsets) - 1)
+                size = np.maximum(np.bincount(rows, minlength=len(offsets) - 1), 1)
+                weights[row : row + len(size)] = np.bincount(rows, ratios.value[buckets], len(size)) * np.sqrt(USUAL / size)
             found, wanted = labels_of(batch["id"])
             kind = np.where(found, wanted.astype(np.int32), -1).astype(np.int32)
             yield pa.RecordBatch.from_arrays([batch["row"], batch["id"], pa.array(weights), pa.array(kind)], names=["row", "id", "log_weight", "label"])

@@ -218,6 +218,15 @@ def test_neighbours_are_found_in_a_table_of_many_blocks(spark):
 
 
 def test_rare_byte_sequences_count_in_scores(spark):
+def test_words_common_to_most_documents_speak_for_them(spark):
+    rng = random.Random(7)
+    common = [sentence(rng, 1) for _ in range(50)]
+    rows = [(i, " ".join(rng.choice(common) for _ in range(80)) + (" sound" if i % 5 else ""), "s", 1) for i in range(1000)]
+    labels = spark.createDataFrame([(i, int(i % 5 != 0)) for i in range(0, 1000, 2)], "doc_id long, good int")
+    kept = {r[0] for r in importance.resample(spark.createDataFrame(rows, SCHEMA), labels, "good = 1").select("row.doc_id").collect()}
+    assert sum((i in kept) == (i % 5 != 0) for i in range(1, 1000, 2)) >= 0.95 * 500
+
+
     """However few grams are sent to the tasks, a text's score is that of the whole model."""
     import numpy as np
 
