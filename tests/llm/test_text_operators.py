@@ -124,6 +124,14 @@ def test_bands_with_many_groups_still_find_links(spark):
     assert got == dict(enumerate(least))
 
 
+def test_the_pipeline_drops_copies_that_are_four_fifths_alike(spark):
+    import corpus_pipeline
+
+    words = [f"w{i}" for i in range(104)]  # 100 runs of five words, of which the copy changes the last ten
+    docs = spark.createDataFrame([(1, " ".join(words), "s", 1), (2, " ".join([*words[:94], *"abcdefghij"]), "s", 1)], SCHEMA)
+    assert [r["doc_id"] for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()] == [1]
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.range(1, 40).selectExpr("id as u", "id - 1 as v").union(spark.createDataFrame([(100, 101), (7, 7)], "u long, v long"))
     assert {(r.u, r.v) for r in components.connected_components(edges).collect()} == {*((i, 0) for i in range(1, 40)), (101, 100)}
