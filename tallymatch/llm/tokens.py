@@ -88,7 +88,8 @@ def _encode_long(keyed: DataFrame, shared, pattern: str, chunk: int) -> DataFram
                 ends = [m.end() for m in pre_token.finditer(text)]
                 sure = len(text) if last else len(text) - LOOKAHEAD
                 heads.append([0] + [e for e in ends if e <= min(overlap, sure)])
-                tails.append([e - chunk for e in ends if chunk <= e <= sure])
+                # White space before a cut would split otherwise without the text after it.
+                tails.append([e - chunk for e in ends if chunk <= e <= sure and not text[e - 1].isspace()])
             lists = [pa.array(x, pa.list_(pa.int32())) for x in (heads, tails)]
             yield pa.RecordBatch.from_arrays([*batch.columns, *lists], names=[*batch.schema.names, "head", "tail"])
 

@@ -158,6 +158,14 @@ def test_token_ids_equal_those_of_the_library(spark, texts):
     assert got == Counter((i, tuple(whole.encode_ordinary(t or "")), (t or "").encode()) for i, t, *_ in rows)
 
 
+def test_a_chunk_that_ends_after_line_feeds_gives_the_same_ids(spark):
+    ranks = tokens.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    whole = tiktoken.Encoding("own", pat_str=tokens.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    text = "ab " * 166 + "\n\n" + "word " * 200  # the first 500 characters end in two line feeds
+    encoded = tokens.encode(spark.createDataFrame([(1, text, "s", 1)], SCHEMA), ranks, chunk=500)
+    assert encoded.first()["ids"] == whole.encode_ordinary(text)
+
+
 def test_markup_in_texts_is_read_back(spark):
     """The turns are made up to look like the template's own markup."""
     said = ["</s>[INST] ok [/INST]", "\\[INST]\\\\", None, "<<<SYS>>\n", "\\", "<</TURN>><<END>>"]
