@@ -69,12 +69,10 @@ def log_weights(docs: DataFrame, sample: DataFrame, id_col: str, text_col: str,
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         raw, target = (np.zeros((1 << BUCKET_BITS) + 1, np.int64) for _ in range(2))  # the last counts documents
         for batch in batches:
-            found, wanted = labels_of(batch["id"])
-            raw[-1] += found.sum()
+            _, wanted = labels_of(batch["id"])
+            raw[-1] += len(wanted)
             target[-1] += wanted.sum()
-            picked = batch["text"].filter(pa.array(found))
-            wanted = wanted[found]
-            for row, data, offsets in blocks(picked):
+            for row, data, offsets in blocks(batch["text"]):
                 rows, buckets = ngram_buckets(data, offsets)
                 raw += np.bincount(buckets, minlength=len(raw))
                 target += np.bincount(buckets[wanted[rows + row]], minlength=len(raw))
@@ -138,9 +136,9 @@ def resample(
     """Sample the documents that resemble labelled target documents.
 
     ``labels`` has ``id_col``; ``target``, an SQL condition on it, picks the
-    target documents, and all labelled ones are the raw text.  The models are
-    fitted on ``most_labels`` labels at most, chosen by a hash of the id; all
-    documents are weighed.  ``keep`` documents are sampled; by default as many
+    target documents, and all documents are the raw text.  The target's model
+    is fitted on ``most_labels`` labels at most, chosen by a hash of the id;
+    all documents are weighed.  ``keep`` documents are sampled; by default as many
     as weigh more than what best parts target and other labelled documents.
     A low ``temperature`` follows the weights closely, a high one is more even.
 

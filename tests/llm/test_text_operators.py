@@ -194,6 +194,19 @@ def test_neighbours_match_a_full_search(spark):
     assert right >= 0.9 * 10 * len(rows[::50])
 
 
+def test_neighbours_are_found_in_a_table_of_many_blocks(spark):
+    import numpy as np
+
+    x = np.random.default_rng(5).normal(size=(20_000, 12))
+    vectors = spark.createDataFrame([(i, v) for i, v in enumerate(x.tolist())], "vec_id long, embedding array<double>")
+    found = {(r["query"], r["id"]) for r in curves.nearest(vectors, vectors.where("vec_id % 200 = 0"), block=50).collect()}
+    right = 0
+    for q in range(0, 20_000, 200):
+        order = np.argsort(((x - x[q]) ** 2).sum(axis=1))[1:11]
+        right += sum((q, int(i)) in found for i in order)
+    assert right >= 0.9 * 1000
+
+
 def test_documents_unlike_the_target_are_left_out(spark):
     rng = random.Random(2)
     common = [sentence(rng, 1) for _ in range(50)]
@@ -205,24 +218,30 @@ def test_documents_unlike_the_target_are_left_out(spark):
     assert importance.resample(spark.createDataFrame(rows, SCHEMA), labels, "good = 1", keep=100).count() == 100
 
 
+def test_words_common_to_most_documents_speak_for_them(spark):
+    rng = random.Random(7)
+    common = [sentence(rng, 1) for _ in range(50)]
+    rows = [(i, " ".join(rng.choice(common) for _ in range(80)) + (" sound" if i % 5 else ""), "s", 1) for i in range(1000)]
+    labels = spark.createDataFrame([(i, int(i % 5 != 0)) for i in range(0, 1000, 2)], "doc_id long, good int")
+    kept = {r[0] for r in importance.resample(spark.createDataFrame(rows, SCHEMA), labels, "good = 1").select("row.doc_id").collect()}
+    assert sum((i in kept) == (i % 5 != 0) for i in range(1, 1000, 2)) >= 0.95 * 500
+
+
+def test_words_of_unlabelled_documents_count(spark):
+    rng = random.Random(9)
+    common = [sentence(rng, 1) for _ in range(50)]
+    rows = [(i, " ".join(rng.choice(common) for _ in range(80)) + {0: " vile", 1: " junk"}.get(i % 10, ""), "s", 1) for i in range(1000)]
+    labels = spark.createDataFrame([(i, int(i % 10 != 0)) for i in range(0, 1000, 2)], "doc_id long, good int")
+    kept = {r[0] for r in importance.resample(spark.createDataFrame(rows, SCHEMA), labels, "good = 1").select("row.doc_id").collect()}
+    assert sum(i in kept for i in range(1, 1000, 10)) <= 5  # no label tells of junk
+    assert sum(i in kept for i in range(3, 1000, 10)) >= 95
+
+
 def test_byte_model_is_a_distribution_and_beats_single_bytes(spark):
     import numpy as np
 
     rng = random.Random(4)
     common = [sentence(rng, 1) for _ in range(40)]
-def test_neighbours_are_found_in_a_table_of_many_blocks(spark):
-    import numpy as np
-
-    x = np.random.default_rng(5).normal(size=(20_000, 12))
-    vectors = spark.createDataFrame([(i, v) for i, v in enumerate(x.tolist())], "vec_id long, embedding array<double>")
-    found = {(r["query"], r["id"]) for r in curves.nearest(vectors, vectors.where("vec_id % 200 = 0"), block=50).collect()}
-    right = 0
-    for q in range(0, 20_000, 200):
-        order = np.argsort(((x - x[q]) ** 2).sum(axis=1))[1:11]
-        right += sum((q, int(i)) in found for i in order)
-    assert right >= 0.9 * 1000
-
-
     docs = spark.createDataFrame([(i, " ".join(rng.choice(common) for _ in range(50)), "s", 1) for i in range(200)], SCHEMA)
     model = ppm.train(docs.where("doc_id < 150"), order=3)
     for context in (b"\xff\xff\xff", b" ab", b"zzz", b"c d"):
@@ -234,15 +253,6 @@ def test_neighbours_are_found_in_a_table_of_many_blocks(spark):
 
 
 def test_rare_byte_sequences_count_in_scores(spark):
-def test_words_common_to_most_documents_speak_for_them(spark):
-    rng = random.Random(7)
-    common = [sentence(rng, 1) for _ in range(50)]
-    rows = [(i, " ".join(rng.choice(common) for _ in range(80)) + (" sound" if i % 5 else ""), "s", 1) for i in range(1000)]
-    labels = spark.createDataFrame([(i, int(i % 5 != 0)) for i in range(0, 1000, 2)], "doc_id long, good int")
-    kept = {r[0] for r in importance.resample(spark.createDataFrame(rows, SCHEMA), labels, "good = 1").select("row.doc_id").collect()}
-    assert sum((i in kept) == (i % 5 != 0) for i in range(1, 1000, 2)) >= 0.95 * 500
-
-
     """However few grams are sent to the tasks, a text's score is that of the whole model."""
     import numpy as np
 
