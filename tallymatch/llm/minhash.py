@@ -141,9 +141,12 @@ def first_of_band(members: DataFrame) -> DataFrame:
     return dealt(members, "band").sortWithinPartitions("band", "node").mapInArrow(pair, f"u {NODE}, v {NODE}").distinct()
 
 
-def across_components(members: DataFrame, docs: DataFrame, size: int, percent: int, most: int = 4000) -> DataFrame:
+def across_components(members: DataFrame, sketch: DataFrame, docs: DataFrame, size: int, percent: int, most: int = 4000) -> DataFrame:
     """Links between nodes of one band that the components found so far don't join.
 
+    ``members`` has ``band``, ``node`` and ``component``; bands and signatures
+    are taken from ``sketch`` for the nodes of bands that are still open.
+
     Signatures are compared in blocks; where five standard errors above the
     estimate would be similar enough, the full sets are compared.  A pair with
     several bands in common is compared in the first.  A band with more than
@@ -154,8 +157,8 @@ def across_components(members: DataFrame, docs: DataFrame, size: int, percent: i
     rows = members.join(still_open, "band").withColumn("tiles", tiles).withColumn("own", F.pmod(F.xxhash64("node"), "tiles").cast("int"))
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
     place = F.struct("band", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"), "own")
-    known = [F.any_value(c).alias(c) for c in ("component", "signature", "bands")]
-    places = rows.groupBy("node").agg(F.collect_list(place).alias("places"), *known).select("*", "node.doc", "node.copy")
+    places = rows.groupBy("node").agg(F.collect_list(place).alias("places"), F.any_value("component").alias("component"))
+    places = places.join(sketch.select("node", "signature", "bands"), "node").select("*", "node.doc", "node.copy")
     texts = places.join(docs, same_document(places, docs)).select("node", "component", "signature", "bands", "text", F.explode("places").alias("place"))
     share = percent / 100
     least = share - 5 * (share * (1 - share) / (BANDS * ROWS)) ** 0.5
@@ -183,6 +186,8 @@ def across_components(members: DataFrame, docs: DataFrame, size: int, percent: i
                 found = sets[i][np.minimum(np.searchsorted(sets[i], every), len(sets[i]) - 1)] == every
                 common = np.add.reduceat(found.astype(np.int64), np.cumsum(sizes) - sizes)
                 near = rest[100 * common >= percent * (sizes + len(sets[i]) - common)]
+                near = near[np.unique(component[near], return_index=True)[1]]  # one link joins a whole component
+                component[np.isin(component, component[near])] = component[i]
                 left += [i] * len(near)
                 right += near.tolist()
         return pa.table({"u": column["node"].take(pa.array(left, pa.int64())), "v": column["node"].take(pa.array(right, pa.int64()))})
@@ -215,13 +220,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     firsts = sketch.where("shingles > 0").groupBy("sum", "mix").agg(F.min("node").alias("first"))
     members = stage(sketch.select("node", "sum", "mix", "doc", "copy", "shingles").join(firsts, ["sum", "mix"], "left"), "members")
     single = members.where("node = first").select("node")
-    bands = sketch.join(single, "node").select("node", F.explode("bands").alias("band"), "bands", "signature")
+    bands = sketch.join(single, "node").select("node", F.explode("bands").alias("band"))
     shared = bands.groupBy("band").count().where("count > 1").select("band")
     banded = stage(bands.join(shared, "band"), "bands")
-    links = stage(confirmed(first_of_band(banded.select("band", "node")), unique, size, percent), "links")
+    links = stage(confirmed(first_of_band(banded), unique, size, percent), "links")
     components = connected_components(links)
     labelled = banded.join(components.withColumnRenamed("u", "node"), "node", "left").withColumn("component", F.coalesce("v", "node"))
-    rest = stage(across_components(labelled, unique, size, percent), "rest")
+    rest = stage(across_components(labelled, sketch, unique, size, percent), "rest")
     if rest.limit(1).count():
         components = connected_components(links.union(rest))
     of = members.join(components.withColumnRenamed("u", "first"), "first", "left")
