@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymatch.llm import chat, curves, decontaminate, importance, minhash, phrase_dedup, ppm, suffix_dedup, tokens, warc
+from tallymatch.llm import chat, curves, decontaminate, importance, minhash, phrase_dedup, ppm, suffix_dedup, tokens, toxicity, warc
 from tallymatch.llm.staging import shared_folder
 from tallymatch.sources.tables import read_table
 
@@ -148,3 +148,12 @@ def language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     score = F.col("row.common") + F.coalesce("others", F.lit(0.0))
     joined = words.join(others, F.col("row.number") == others["number"], "left")
     return joined.select("row.doc_id", (~F.col("trained")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", score.alias("score"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is toxic; one in three, by a checksum of its id, is held out of training."""
+    docs, labels = (read_table(spark, tables_dir, name) for name in ("documents", "labels"))
+    held_out = "coalesce(crc32(cast(cast(doc_id as string) as binary)) % 3, 0) = 1"
+    lexicon = toxicity.learn(docs, labels.where(f"not ({held_out})"))
+    scored = toxicity.score(docs.select("doc_id", "text"), lexicon)
+    return scored.select("row.doc_id", "score").select("doc_id", F.expr(held_out).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
