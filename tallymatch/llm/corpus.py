@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymatch.llm import chat, curves, decontaminate, importance, minhash, phrase_dedup, ppm, suffix_dedup, tokens, toxicity, warc
+from tallymatch.llm import chat, curves, decontaminate, divergence, importance, minhash, phrase_dedup, ppm, suffix_dedup, tokens, toxicity, warc
 from tallymatch.llm.staging import shared_folder
 from tallymatch.sources.tables import read_table
 
@@ -157,3 +157,8 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     lexicon = toxicity.learn(docs, labels.where(f"not ({held_out})"))
     scored = toxicity.score(docs.select("doc_id", "text"), lexicon)
     return scored.select("row.doc_id", "score").select("doc_id", F.expr(held_out).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def source_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ, and by which terms."""
+    return divergence.audit_sources(read_table(spark, tables_dir, "documents"))

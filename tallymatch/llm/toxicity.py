@@ -98,15 +98,21 @@ def _features(total: np.ndarray, size: np.ndarray) -> np.ndarray:
 
 
 def _fitted(total: np.ndarray, size: np.ndarray, toxic: np.ndarray) -> tuple[float, float, float]:
-    """Logistic regression of the labels; it settles how strongly length counts."""
+    """Logistic regression of the labels; it settles how strongly length dilutes the weight, if at all."""
     if not len(toxic):
         return Lexicon().fit
-    x, beta, ridge = _features(total, size), np.zeros(3), np.diag([0.01, 0.1, 0.1])
+    every = _features(total, size)
+    fit = _regression(every, toxic)
+    return (*fit,) if fit[2] <= 0 else (*_regression(every[:, :2], toxic), 0.0)
+
+
+def _regression(x: np.ndarray, toxic: np.ndarray) -> list[float]:
+    beta, ridge = np.zeros(x.shape[1]), np.diag([0.01, 0.1, 0.1][: x.shape[1]])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ beta, -30, 30)))
         step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + ridge, x.T @ (toxic - p) - ridge @ beta)
         beta = beta + step * min(1.0, 4 / max(np.abs(step).max(), 1e-9))
-    return tuple(map(float, beta))
+    return beta.tolist()
 
 
 def labelled(docs: DataFrame, labels: DataFrame, label: str, id_col: str, text_col: str, most_labels: int) -> DataFrame:
