@@ -13,6 +13,9 @@ written for that dialect; the session itself is not changed.
 ``--incremental`` runs the inbox as a stream: files not seen before (the
 progress lives under ``--progress``) are folded into running state and the
 outputs are replaced; ``--watch`` keeps running and picks up new files.
+``--each-folder`` reconciles every folder below the inbox on its own and lists
+those that lack a file, a sheet or a column.  ``--single-file`` writes each
+result as one CSV file.
 """
 
 from __future__ import annotations
@@ -45,6 +48,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--right", help="side-2 input path (CSV, Parquet or .xlsx)")
     parser.add_argument("--format", choices=["csv", "parquet"], help="format of --left/--right")
     parser.add_argument("--out", required=True, help="folder for matchedDF, unmatchedDF_1, unmatchedDF_2")
+    parser.add_argument("--single-file", action="store_true", help="write one CSV file per result")
+    parser.add_argument("--each-folder", action="store_true", help="reconcile every folder of the inbox on its own")
     parser.add_argument("--money-type", default=None, help="type SUM merges read amounts as")
     parser.add_argument("--legacy-sql", action="store_true", help="evaluate rule SQL with ANSI mode off")
     parser.add_argument("--incremental", action="store_true", help="process only new inbox files, keeping state")
@@ -53,17 +58,18 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     if not args.inbox and not (args.left and args.right):
         parser.error("give --inbox, or both --left and --right")
+    if args.each_folder and not args.inbox:
+        parser.error("--each-folder needs --inbox")
     if args.incremental and not (args.inbox and args.progress):
         parser.error("--incremental needs --inbox and --progress")
 
     from pyspark.sql import SparkSession
-    from pyspark.sql import functions as F
 
     from tallymatch.functions.money import MONEY_TYPE
     from tallymatch.plans.landing import reconcile_inbox
     from tallymatch.plans.engine import reconcile, rule_sections
-    from tallymatch.result import summarize
-    from tallymatch.sinks.csv_sink import write_and_reload
+    from tallymatch.result import side_amounts
+    from tallymatch.sinks.csv_sink import sink_summarized
     from tallymatch.sources.landing import read_listing
     from tallymatch.workdir import discard_staged
 
@@ -82,16 +88,21 @@ def main(argv: list[str] | None = None) -> int:
         )
         query.awaitTermination()
         return 0
+    if args.each_folder:
+        from tallymatch.plans.folders import reconcile_folders, write_folders
+
+        checks, results = reconcile_folders(read_listing(spark, args.inbox), {"recon": rules})
+        write_folders(checks, results, args.out)
+        checks.orderBy("folder").show(1000, truncate=False)
+        discard_staged(spark)
+        return 0
     if args.inbox:
         result = reconcile_inbox(read_listing(spark, args.inbox), rules, money_type=money)
     else:
         left, right = _read(spark, args.left, args.format), _read(spark, args.right, args.format)
         result = reconcile(left, right, rules, money_type=money)
-    written = write_and_reload(result, args.out)
-    names = written.matched.columns
-    rows = written.stacked(names)
-    amount = F.regexp_replace(rows[names[-1]].cast("string"), ",", "").try_cast(money)
-    summary = summarize(rows.withColumn(names[-1], amount), names[-1])
+    rows = sink_summarized(result, args.out, side_amounts(result), args.single_file)
+    summary = spark.createDataFrame(rows, "side int, outcome string, row_count long, amount_total decimal(38,6)")
     summary.orderBy("side", "outcome").show(truncate=False)
     discard_staged(spark)
     return 0

@@ -66,13 +66,27 @@ def _c(name: str) -> Column:
     return F.col(quote(name))
 
 
-def _uid_match(uid: str) -> Column:
+def _names(uid: str | Sequence[str]) -> list[str]:
+    """The columns of a key, which may be one name or several."""
+    return [uid] if isinstance(uid, str) else list(uid)
+
+
+def _key(i: int) -> str:
+    return f"{_UID}{i or ''}"
+
+
+def _keys(uid: str | Sequence[str]) -> list[str]:
+    """Private names of a key's columns on the fact side."""
+    return [_key(i) for i in range(len(_names(uid)))]
+
+
+def _uid_match(uid: str | Sequence[str]) -> Column:
     """Null-safe key equality between a row side and a per-key fact side."""
-    return _c(uid).eqNullSafe(F.col(_UID))
+    return reduce(lambda a, b: a & b, [_c(name).eqNullSafe(F.col(_key(i))) for i, name in enumerate(_names(uid))])
 
 
-def _per_uid(df: DataFrame, uid: str, *aggs: Column) -> DataFrame:
-    return df.groupBy(_c(uid).alias(_UID)).agg(*aggs)
+def _per_uid(df: DataFrame, uid: str | Sequence[str], *aggs: Column) -> DataFrame:
+    return df.groupBy([_c(name).alias(_key(i)) for i, name in enumerate(_names(uid))]).agg(*aggs)
 
 
 def _sum_column(df: DataFrame, name: str, money_type: str) -> Column:
@@ -139,29 +153,32 @@ def _distinct_counts(columns: Sequence[str]) -> list[Column]:
     return [F.count_distinct(_c(c)).alias(f"__n{i}") for i, c in enumerate(columns)]
 
 
-def conflicting_uids(df: DataFrame, uid: str, columns: Sequence[str] | str) -> DataFrame:
+def conflicting_uids(df: DataFrame, uid: str | Sequence[str], columns: Sequence[str] | str) -> DataFrame:
     """Keys whose rows hold two or more distinct non-NULL values in any of ``columns``.
 
-    Returns one column, a private key column used by the joins below.  The
+    Returns private key columns, one for each column of ``uid``, used by the joins below.  The
     test is an exact distinct count per key, which Spark plans as hash
     aggregates keyed first by (key, value): no sort, and the values of a hot
     key spread over tasks.
     """
     columns = [columns] if isinstance(columns, str) else list(columns)
-    require_columns(df, [uid] + columns)
+    require_columns(df, _names(uid) + columns)
     stats = _per_uid(df, uid, *_distinct_counts(columns))
     conflict = reduce(lambda a, b: a | b, [F.col(f"__n{i}") > 1 for i in range(len(columns))])
-    return stats.where(conflict).select(_UID)
+    return stats.where(conflict).select(*_keys(uid))
 
 
 def _split_conflicts(
-    counted: DataFrame, uid: str, columns: Sequence[str], materialize: bool = False
+    counted: DataFrame, uid: str | Sequence[str], columns: Sequence[str], materialize: bool = False
 ) -> tuple[DataFrame, DataFrame]:
     """(conflicting, clean) rows of a counted table (distinct rows with their multiplicity).
 
-    With ``materialize`` the counted rows are written once together with a
-    conflict flag, and both results are filtered reads of that table.
+    With ``materialize`` the counted rows are written first, so that finding
+    the conflicts doesn't read the input again, and then with a conflict
+    flag, of which both results are filtered reads.
     """
+    if materialize:
+        counted = stage(counted, "counted")
     conflicts = conflicting_uids(counted, uid, columns)
     if not materialize:
         return (
@@ -171,7 +188,7 @@ def _split_conflicts(
     flagged = counted.join(conflicts.withColumn(_CONFLICT, F.lit(True)), _uid_match(uid), "left").select(
         *[_c(c) for c in counted.columns], F.coalesce(F.col(_CONFLICT), F.lit(False)).alias(_CONFLICT)
     )
-    tagged = stage(flagged, "counted")
+    tagged = stage(flagged, "tagged")
     return (
         tagged.where(F.col(_CONFLICT)).drop(_CONFLICT),
         tagged.where(~F.col(_CONFLICT)).drop(_CONFLICT),
@@ -252,7 +269,7 @@ def normalise_merge_types(merge_types: Mapping[str, str] | None) -> dict[str, st
 
 
 def _plan_merge(
-    uid: str | None, required: Iterable[str], merge_types: Mapping[str, str] | None
+    uid: str | Sequence[str] | None, required: Iterable[str], merge_types: Mapping[str, str] | None
 ) -> tuple[dict[str, str], list[str], list[str], list[str], list[str], list[str]]:
     """Checked merge rules: (types, required, keys, unique, sums, measures)."""
     types = normalise_merge_types(merge_types)
@@ -267,16 +284,16 @@ def _plan_merge(
     keys = [c for c in required if c not in types]
     measures = [c for c in required if c in types]
     if unique:
-        if uid is None or uid not in required:
+        if uid is None or any(name not in required for name in _names(uid)):
             raise RuleError(f"uniqueColumn_UID {uid!r} must be one of requiredColumns {required}")
-        if uid in types:
+        if any(name in types for name in _names(uid)):
             raise RuleError(f"uniqueColumn_UID {uid!r} cannot itself be merged")
     return types, required, keys, unique, sums, measures
 
 
 def merge_rows(
     df: DataFrame,
-    uid: str | None,
+    uid: str | Sequence[str] | None,
     required: Iterable[str],
     merge_types: Mapping[str, str] | None,
     money_type: str = MONEY_TYPE,
@@ -309,7 +326,7 @@ def merge_rows(
 
 def merge_counted(
     counted: DataFrame,
-    uid: str,
+    uid: str | Sequence[str],
     required: Iterable[str],
     merge_types: Mapping[str, str],
     money_type: str = MONEY_TYPE,

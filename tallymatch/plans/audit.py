@@ -13,8 +13,8 @@ from tallymatch.functions.money import MONEY_TYPE, parse_plain_amount
 from tallymatch.plans import book_bank, loans, payouts
 from tallymatch.plans.engine import reconcile, rule_sections
 from tallymatch.plans.rules import load_rules
-from tallymatch.result import REASON
-from tallymatch.sinks.csv_sink import read_csv_folder, sink_csv
+from tallymatch.result import REASON, side_amounts
+from tallymatch.sinks.csv_sink import read_csv_folder, sink_csv, sink_summarized
 from tallymatch.sources.tables import read_table
 from tallymatch.workdir import new_run_dir
 
@@ -64,35 +64,17 @@ def validate_required_columns(spark: SparkSession, tables_dir: str, fail: bool =
     return spark.createDataFrame(rows, schema)
 
 
-def _job_results(spark: SparkSession, tables_dir: str) -> DataFrame:
-    jobs = {
-        "book_vs_bank": book_bank.reconcile_book_bank(
-            read_table(spark, tables_dir, book_bank.BOOK), read_table(spark, tables_dir, book_bank.BANK)
-        ).stacked(book_bank.OUTPUT_NAMES),
-        "payouts": payouts.stack_payouts(
-            payouts.reconcile_payouts(
-                read_table(spark, tables_dir, payouts.PAYOUTS), read_table(spark, tables_dir, payouts.PAYABLES)
-            )
-        ),
-        "loans": loans.reconcile_loans(
-            read_table(spark, tables_dir, loans.LOANS), read_table(spark, tables_dir, loans.PORTFOLIO)
-        ).stacked(loans.OUTPUT_NAMES),
-    }
-    frames = [df.select(F.lit(job).alias("job"), "side", "AMOUNT", REASON) for job, df in jobs.items()]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
+def recon_run_summary(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rows and amount totals per job, side and outcome (``matched`` or the reason) of the three jobs.
 
-def recon_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows and amount totals per job, side and outcome (``matched`` or the reason) of the three jobs."""
-    rows = _job_results(spark, tables_dir)
-    outcome = F.coalesce(F.col(REASON), F.lit("matched"))
-    return rows.groupBy("job", "side", outcome.alias("outcome")).agg(
-        F.count(F.lit(1)).cast("bigint").alias("row_count"),
-        F.sum("AMOUNT").cast("decimal(38,6)").alias("amount_total"),
-    )
+    The jobs write their result folders, and the figures are taken in passing.
+    """
+    out_dir = out_dir or new_run_dir(spark, "recon_run_summary")
+    rows = []
+    for job, names in JOB_TABLES.items():
+        result = reconcile(*(read_table(spark, tables_dir, t) for t in names), load_rules(job))
+        rows += [(job, *figures) for figures in sink_summarized(result, f"{out_dir}/{job}", side_amounts(result))]
+    return spark.createDataFrame(rows, "job string, side int, outcome string, row_count long, amount_total decimal(38,6)")
 
 
 def run_rules(left: DataFrame, right: DataFrame, rules: Mapping, job: str = "recon") -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymatch.functions.text import blank_na
-from tallymatch.operators.match import match_semi, tag_reason, unmatched_left, unmatched_right
+from tallymatch.operators.match import match_semi, match_within, tag_reason, unmatched_left, unmatched_right
 from tallymatch.operators.prepare import derive_columns, keep_columns
 from tallymatch.operators.reasons import UNMATCHED
 from tallymatch.plans.engine import consolidate_side, prepare_side, reconcile
@@ -93,6 +93,12 @@ def match_book_to_bank_tolerance(spark: SparkSession, tables_dir: str) -> DataFr
     )
 
 
+def match_receipts_within_rupee(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Single receipts with a statement line of the same reference at most one rupee away, nothing summed."""
+    receipts = prepare_side(read_table(spark, tables_dir, BOOK), rules(), BOOK_SIDE, BOOK, ["receiptid"]).select("receiptid", *OUTPUT_NAMES)
+    return match_within(receipts, derive_bank_keys(spark, tables_dir).select(*OUTPUT_NAMES), ["TRANSACTION_REF"], "AMOUNT", 1)
+
+
 def unmatched_bank_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Statement totals no book total accounts for (the side-2 exceptions under ALL)."""
     out = unmatched_right(merge_sum_book(spark, tables_dir), merge_sum_bank(spark, tables_dir), _condition())

@@ -143,3 +143,7 @@ WHERE EXISTS (
     AND abs(date_diff('day', CAST(try_strptime(k.valuedate, '%d-%m-%Y') AS DATE),
                              CAST(try_strptime(b.Txn_Date, '%d %b %Y') AS DATE))) <= 3
 )"""
+
+MATCH_RECEIPTS_WITHIN_RUPEE_SQL = f"""WITH {book_keys_cte("receiptid, ")}, {BANK_KEYS_CTE}
+SELECT receiptid, TRANSACTION_REF, AMOUNT FROM book_keys k
+WHERE EXISTS (SELECT 1 FROM bank_keys b WHERE b.TRANSACTION_REF = k.TRANSACTION_REF AND abs(b.AMOUNT - k.AMOUNT) <= 1)"""

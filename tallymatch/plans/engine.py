@@ -4,6 +4,10 @@ A rule set is the plain ``dict`` that ``yaml.safe_load`` returns for a rule
 file (see ``tallymatch/plans/rules/*.yml``).  Sections sit under a ``rules``
 key, optionally wrapped in one named top-level key:
 
+``fileFormat.<side>``
+    ``nameFormat``, how the names of the side's files begin; ``fileTypes``,
+    the endings that count (by default ``[csv, xlsx]``); ``sheetName``, the
+    sheet to read from workbooks (by default the first)
 ``validationRules.<side>.checkColumns``
     required columns; the others are dropped (file order kept)
 ``transformationRules.<side>.createColumns``
@@ -22,7 +26,7 @@ by position.  Building the plan runs no Spark job; it is all lazy.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -31,9 +35,10 @@ from tallymatch.errors import RuleError
 from tallymatch.functions.money import MONEY_TYPE
 from tallymatch.operators.consolidate import merge_rows
 from tallymatch.operators.match import match_policy
-from tallymatch.operators.prepare import blank_na_columns, derive_columns, keep_columns
+from tallymatch.operators.prepare import blank_na_columns, derive_columns, keep_columns, quote
 from tallymatch.result import Result
 from tallymatch.workdir import has_checkpoint_root
+from tallymatch.workdir import materialize as stage
 
 SECTIONS = ("fileFormat", "validationRules", "transformationRules", "mergeRows", "matchingRules")
 
@@ -76,14 +81,19 @@ def side_labels(sections: Mapping) -> list[str]:
     return ["side 1", "side 2"]
 
 
-def prepare_side(df: DataFrame, sections: Mapping, side: int, label: str | None = None) -> DataFrame:
-    """Validation and transformation of one side: required columns, NA blanking, derived columns."""
+def prepare_side(
+    df: DataFrame, sections: Mapping, side: int, label: str | None = None, within: Sequence[str] = ()
+) -> DataFrame:
+    """Validation and transformation of one side: required columns, NA blanking, derived columns.
+
+    The columns ``within`` are carried along unchanged.
+    """
     check = side_rule(sections, "validationRules", side)
     if check:
         unknown = [k for k in check if k != "checkColumns"]
         if unknown:
             raise RuleError(f"unknown validation rule(s) {unknown} for {label}")
-        df = keep_columns(df, check.get("checkColumns") or [], table=label)
+        df = keep_columns(df, [*within, *(check.get("checkColumns") or [])], table=label)
     trans = side_rule(sections, "transformationRules", side)
     if trans:
         unknown = [k for k in trans if k != "createColumns"]
@@ -91,7 +101,7 @@ def prepare_side(df: DataFrame, sections: Mapping, side: int, label: str | None
             raise RuleError(f"unknown transformation rule(s) {unknown} for {label}")
         create = trans.get("createColumns")
         if create is not None:
-            df = derive_columns(blank_na_columns(df), create)
+            df = derive_columns(blank_na_columns(df, [c for c in df.columns if c not in within]), create)
     return df
 
 
@@ -105,19 +115,25 @@ class PreparedSide:
 
 
 def consolidate_side(
-    df: DataFrame, sections: Mapping, side: int, money_type: str = MONEY_TYPE, materialize: bool = False
+    df: DataFrame,
+    sections: Mapping,
+    side: int,
+    money_type: str = MONEY_TYPE,
+    materialize: bool = False,
+    within: Sequence[str] = (),
 ) -> PreparedSide:
-    """Merge stage of one side: SUM / UNIQUE merges and conflict quarantine."""
+    """Merge stage of one side: SUM / UNIQUE merges and conflict quarantine, apart for each value of ``within``."""
     rule = side_rule(sections, "mergeRows", side)
     if not rule or not rule.get("columnMergeType"):
-        return PreparedSide(df, None, False)
+        return PreparedSide(stage(df, "rows") if materialize else df, None, False)
     unknown = [k for k in rule if k not in ("requiredColumns", "uniqueColumn_UID", "columnMergeType")]
     if unknown:
         raise RuleError(f"unknown merge rule key(s) {unknown}")
+    uid = rule.get("uniqueColumn_UID")
     merged, quarantined = merge_rows(
         df,
-        rule.get("uniqueColumn_UID"),
-        rule.get("requiredColumns") or [],
+        [*within, uid] if within and uid is not None else uid,
+        [*within, *(rule.get("requiredColumns") or [])],
         rule.get("columnMergeType"),
         money_type,
         materialize,
@@ -142,6 +158,7 @@ def reconcile(
     rules: Mapping,
     money_type: str = MONEY_TYPE,
     materialize: bool | None = None,
+    within: Sequence[str] = (),
 ) -> Result:
     """Run a rule set over two sides; see the module docstring for the rule keys.
 
@@ -151,10 +168,15 @@ def reconcile(
 
     Each consolidated side feeds several joins (matched rows, both sides'
     exceptions).  With ``materialize`` it is written once to the session's
-    shared checkpoint folder (``spark.checkpoint.dir``), which runs one job
-    per merged side while building the plan; ``materialize=False`` keeps
+    shared checkpoint folder (``spark.checkpoint.dir``), which runs a few jobs
+    while building the plan and reads every input once; ``materialize=False`` keeps
     everything lazy at the price of re-reading the inputs for every output.
     By default sides are materialized when that folder is configured.
+
+    ``within`` names columns that both sides have, such as the folder a file
+    came from.  Each of their values is a reconciliation of its own: rows of
+    different ones are neither summed, compared nor matched, yet one plan
+    does them all.  The results start with these columns.
     """
     sections = rule_sections(rules)
     labels = side_labels(sections)
@@ -163,8 +185,10 @@ def reconcile(
         materialize = has_checkpoint_root(left.sparkSession)
     sides = []
     for i, df in enumerate((left, right)):
-        prepared = prepare_side(df, sections, i, labels[i])
-        sides.append(consolidate_side(prepared, sections, i, money_type, materialize))
+        prepared = prepare_side(df, sections, i, labels[i], within)
+        sides.append(consolidate_side(prepared, sections, i, money_type, materialize, within))
+    if within:
+        cond = " AND ".join([f"({cond})", *(f"df1.{quote(c)} <=> df2.{quote(c)}" for c in within)])
     return match_policy(
         sides[0].merged,
         sides[1].merged,
@@ -172,4 +196,5 @@ def reconcile(
         policies,
         (sides[0].quarantined, sides[1].quarantined),
         left_distinct=sides[0].distinct,
+        materialize=materialize,
     )

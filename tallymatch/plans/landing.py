@@ -16,7 +16,7 @@ from tallymatch.result import Result
 from tallymatch.sinks.csv_sink import write_and_reload
 from tallymatch.sources.csv_files import parse_csv_files
 from tallymatch.sources.inbox import load_side
-from tallymatch.sources.landing import scan_by_prefix, side_files, side_prefixes
+from tallymatch.sources.landing import scan_by_prefix, side_files, side_prefixes, side_suffixes
 from tallymatch.sources.tables import read_table
 from tallymatch.sources.workbook import read_workbook_cells, read_workbook_sheet
 from tallymatch.workdir import new_run_dir
@@ -32,14 +32,14 @@ PORTFOLIO_SHEET_COLUMNS = [
 ]
 
 
-def listing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The inbox file listing table (path, modificationTime, length, content)."""
-    return read_table(spark, tables_dir, LISTING)
+def listing(spark: SparkSession, tables_dir: str, table: str = LISTING) -> DataFrame:
+    """A file listing table (path, modificationTime, length, content); the inbox by default."""
+    return read_table(spark, tables_dir, table)
 
 
-def spread_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
+def spread_listing(spark: SparkSession, tables_dir: str, table: str = LISTING) -> DataFrame:
     """The listing dealt out by path, so that files are parsed by many tasks however the table is stored."""
-    return listing(spark, tables_dir).repartition(spark.sparkContext.defaultParallelism, "path")
+    return listing(spark, tables_dir, table).repartition(spark.sparkContext.defaultParallelism, "path")
 
 
 def scan_landing_by_prefix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,13 +69,15 @@ def parse_workbook_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reconcile_inbox(inbox: DataFrame, rules: dict, **options) -> Result:
     """Read both sides of ``rules`` from an inbox listing and reconcile them.
 
+    Only files of the types that the rules name count; others are ignored.
+
     ``options`` go to :func:`~tallymatch.plans.engine.reconcile`.
     """
     sides = []
-    for i, (prefix, sheet) in enumerate(side_prefixes(rules)):
+    for i, ((prefix, sheet), suffixes) in enumerate(zip(side_prefixes(rules), side_suffixes(rules), strict=True)):
         checks = list((rules.get("validationRules") or {}).values())
         required = (checks[i] or {}).get("checkColumns") if i < len(checks) and checks[i] else None
-        sides.append(load_side(inbox, prefix, sheet, required))
+        sides.append(load_side(inbox, prefix, sheet, required, suffixes))
     return reconcile(sides[0], sides[1], rules, **options)
 
 

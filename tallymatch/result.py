@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymatch.functions.money import MONEY_TYPE
+
 REASON = "reason"
 
 
@@ -67,6 +69,16 @@ class Result:
         )
 
 
+def side_amounts(result: Result) -> list[Column]:
+    """Each side's amount: its last data column, text read as a plain number."""
+    out = []
+    for side, frame in ((1, result.matched), (2, result.unmatched_right)):
+        name = result.data_columns(side)[-1]
+        column = F.col("`" + name.replace("`", "``") + "`")
+        out.append(F.trim(column).try_cast(MONEY_TYPE) if dict(frame.dtypes)[name] == "string" else column.cast("decimal(38,6)"))
+    return out
+
+
 def summarize(stacked: DataFrame, amount: str = "AMOUNT") -> DataFrame:
     """Audit table of a stacked result: rows and amount total per side and outcome.
 

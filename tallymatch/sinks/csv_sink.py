@@ -9,11 +9,14 @@ two kept apart.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tallymatch.result import Result
+from tallymatch.operators.reasons import CONFLICT, UNMATCHED
+from tallymatch.result import REASON, Result
 
 WRITE_OPTIONS = {
     "header": "true",
@@ -60,18 +63,19 @@ def read_csv_folder(spark: SparkSession, path: str, schema: StructType) -> DataF
     )
 
 
-def sink_results(result: Result, out_dir: str) -> dict[str, str]:
+def sink_results(result: Result, out_dir: str, single_file: bool = False) -> dict[str, str]:
     """Write ``matchedDF``, ``unmatchedDF_1`` and ``unmatchedDF_2`` under ``out_dir``.
 
     All three folders are always replaced, header-only when empty, so no
-    earlier run's output survives.  Returns folder name to path.  Persist the
+    earlier run's output survives.  ``single_file`` writes one CSV file per
+    folder.  Returns folder name to path.  Persist the
     sides first when the inputs are expensive: each write runs its own job.
     """
     paths = {}
     base = out_dir.rstrip("/")
     for name, frame in result.tables().items():
         path = f"{base}/{name}"
-        sink_csv(frame, path)
+        sink_csv(frame, path, single_file)
         paths[name] = path
     return paths
 
@@ -93,6 +97,30 @@ def read_result(spark: SparkSession, paths: dict[str, str], schemas: dict[str, S
     return Result(frames["matchedDF"], frames["unmatchedDF_1"], frames["unmatchedDF_2"])
 
 
+def sink_summarized(result: Result, out_dir: str, amounts: Sequence[Column], single_file: bool = False) -> list[tuple]:
+    """Write a result's folders and count while writing: (side, outcome, rows, amount total).
+
+    ``amounts`` gives each side's amount.  The figures are observed in the
+    jobs that write the files, so nothing is read or computed a second time.
+    Outcomes without rows are left out.
+    """
+    watched, seen = {}, []
+    for (name, frame), side in zip(result.tables().items(), (1, 1, 2), strict=True):
+        outcomes = (None,) if REASON not in frame.columns else (UNMATCHED, CONFLICT)
+        measures = []
+        for i, outcome in enumerate(outcomes):
+            held = F.lit(True) if outcome is None else F.col(REASON) == outcome
+            measures += [F.count_if(held).alias(f"n{i}"), F.sum(F.when(held, amounts[side - 1])).cast("decimal(38,6)").alias(f"total{i}")]
+        watch = Observation()
+        watched[name] = frame.observe(watch, *measures)
+        seen.append((side, outcomes, watch))
+    sink_results(Result(*watched.values()), out_dir, single_file)
+    return [
+        (side, outcome or "matched", watch.get[f"n{i}"], watch.get[f"total{i}"])
+        for side, outcomes, watch in seen for i, outcome in enumerate(outcomes) if watch.get[f"n{i}"]
+    ]
+
+
 def write_and_reload(result: Result, out_dir: str) -> Result:
     """Write a result's three folders, then return it read back from them.
 

@@ -1,5 +1,5 @@
-"""Incremental reconciliation over an inbox that keeps receiving files."""
+"""Structured Streaming jobs over an inbox folder."""
 
-from tallymatch.streaming.incremental import run_incremental
+from tallymatch.streaming.incremental import files_read, run_incremental
 
-__all__ = ["run_incremental"]
+__all__ = ["files_read", "run_incremental"]

@@ -8,6 +8,7 @@ sets that setting; it fails clearly when it is missing.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,11 +62,18 @@ def discard_staged(spark: SparkSession) -> int:
     Call it once every result built on them has been written: frames read
     from a staged folder fail afterwards.  Nothing else is ever deleted.
     """
+    paths = list(_STAGED)
+    _STAGED.clear()
+    return delete_own(spark, paths)
+
+
+def delete_own(spark: SparkSession, paths: Iterable[str]) -> int:
+    """Delete folders that the caller wrote itself in this run; return how many there were."""
     sc = spark.sparkContext
     conf = sc._jsc.hadoopConfiguration()
     deleted = 0
-    while _STAGED:
-        path = sc._jvm.org.apache.hadoop.fs.Path(_STAGED.pop())
+    for name in paths:
+        path = sc._jvm.org.apache.hadoop.fs.Path(name)
         if path.getFileSystem(conf).delete(path, True):
             deleted += 1
     return deleted

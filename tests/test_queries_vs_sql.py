@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tallymatch.plans import audit, audit_sql, book_bank, ledger, ledger_sql, loans, loans_sql, payouts, payouts_sql
+from tallymatch.plans import audit, audit_sql, book_bank, follow_up, follow_up_sql, ledger, ledger_sql, loans, loans_sql, payouts, payouts_sql
 from tallymatch.plans import book_bank_sql as bsql
 
 from .conftest import assert_same_rows, data_dirs
@@ -54,6 +54,9 @@ CASES = {
     "returnflag_unique_check": (ledger.returnflag_unique_check, ledger_sql.RETURNFLAG_UNIQUE_CHECK_SQL),
     "returnflag_quarantine": (ledger.returnflag_quarantine, ledger_sql.RETURNFLAG_QUARANTINE_SQL),
     "validate_required_columns": (audit.validate_required_columns, audit_sql.VALIDATE_REQUIRED_COLUMNS_SQL),
+    "trace_book_exceptions": (follow_up.trace_book_exceptions, follow_up_sql.TRACE_BOOK_EXCEPTIONS_SQL),
+    "loan_recon_status": (follow_up.loan_recon_status, follow_up_sql.LOAN_RECON_STATUS_SQL),
+    "match_receipts_within_rupee": (book_bank.match_receipts_within_rupee, bsql.MATCH_RECEIPTS_WITHIN_RUPEE_SQL),
     "recon_run_summary": (audit.recon_run_summary, audit_sql.RECON_RUN_SUMMARY_SQL),
 }
 
