@@ -51,8 +51,11 @@ def passages_of(symbols: np.ndarray, first: np.ndarray, window: int, run: int) -
     count = np.diff(np.concatenate([start, [len(least)]]))
     keep = least[start] != 0
     start, count = start[keep], count[keep]
-    last = start + count - 1 + window - size
-    whole = h[start] * np.uint64(0xA24BAED4963EE407) + h[(start + last) // 2] * np.uint64(0x9FB21C651E98DF25) + h[last]
+    # Enough evenly spaced pieces to leave no gap in the longest passage.
+    pieces = max(3, -(-(2 * window - run) // size))
+    reach, whole = count - 1 + window - size, np.zeros(len(start), np.uint64)
+    for i in range(pieces):
+        whole = whole * np.uint64(0xA24BAED4963EE407) + h[start + reach * i // (pieces - 1)]
     return least[start], mixed(whole + count.astype(np.uint64)), start, count
 
 

@@ -25,9 +25,17 @@ WARC_RECORDS = "record_type string, headers map<string,string>, truncated boolea
 
 
 def _lines(spark: SparkSession, path: str, suffix: str) -> DataFrame:
-    """The archives' lines as bytes, each with its file.  One task reads a file from front to end."""
-    reader = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", f"*{suffix}").option("lineSep", "\n")
-    return reader.text(path).select(F.xxhash64(F.col("_metadata.file_path")).alias("file"), F.col("value").cast("binary").alias("line"))
+    """The lines of archives ending in ``.gz`` or ``suffix`` as bytes, each with its file.
+
+    One task sees a file from front to end.  Spark splits uncompressed files,
+    so their lines are brought together again in order.
+    """
+    reader = spark.read.option("recursiveFileLookup", True).option("lineSep", "\n")
+    columns = F.xxhash64(F.col("_metadata.file_path")).alias("file"), F.col("value").cast("binary").alias("line")
+    packed = reader.option("pathGlobFilter", "*.gz").text(path).select(*columns)
+    place = F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row")
+    plain = reader.option("pathGlobFilter", f"*{suffix}").text(path).select(*columns, *place)
+    return packed.union(plain.repartition("file").sortWithinPartitions("file", "block", "row").select("file", "line"))
 
 
 class _Stream:
@@ -115,7 +123,7 @@ def read_arc(spark: SparkSession, path: str, blocks: bool = True) -> DataFrame:
     """Records of the ARC files (versions 1 and 2) under ``path``, with the fields that WARC needs.
 
     A file's first record declares the names of the header fields; the last
-    one is always the block's length.  Identifiers are made from URI, date and
+    one is always the block's length, and the first, the URI, may hold spaces.  Identifiers are made from URI, date and
     digest, so a repeated conversion gives the same ones.  ``blocks`` false
     leaves the content out.  A block that ends before its declared length is
     marked ``truncated``.
@@ -136,7 +144,9 @@ def read_arc(spark: SparkSession, path: str, blocks: bool = True) -> DataFrame:
                 if second < 0 or third < 0:
                     return None
                 names = data[second + 1 : third].decode().split(" ")
-            if not line[-1].isdigit():
+            elif names:
+                line = " ".join(line).rsplit(" ", len(names) - 1)
+            if not line[-1].isdigit() or len(line) < len(names):
                 raise ValueError(f"not an ARC record: {' '.join(line)[:200]}")
             return {"line": line}, end + 1, int(line[-1])
 
@@ -145,7 +155,7 @@ def read_arc(spark: SparkSession, path: str, blocks: bool = True) -> DataFrame:
             for low in range(0, len(rows), 500):
                 yield pa.RecordBatch.from_pylist(rows[low : low + 500], _ARC_SCHEMA)
 
-    return _lines(spark, path, ".gz").mapInArrow(parse, ARC_RECORDS)
+    return _lines(spark, path, ".arc").mapInArrow(parse, ARC_RECORDS)
 
 
 _ARC_SCHEMA = pa.schema(
@@ -233,7 +243,7 @@ def _record(row: dict) -> bytes:
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """Records of the compressed WARC files under ``path``: type, headers and block."""
+    """Records of the WARC files under ``path``, compressed or not: type, headers and block."""
 
     def header(data: bytes, at: int) -> tuple[dict, int, int] | None:
         end = data.find(b"\r\n\r\n", at)
@@ -253,4 +263,4 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
                 rows = [r | {"headers": list(r["headers"].items())} for r in found[low : low + 500]]
                 yield pa.RecordBatch.from_pylist(rows, pa.schema(kinds))
 
-    return _lines(spark, path, ".gz").mapInArrow(parse, WARC_RECORDS)
+    return _lines(spark, path, ".warc").mapInArrow(parse, WARC_RECORDS)
