@@ -31,7 +31,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Texts without strings of 100 bytes that stood earlier."""
     cut = suffix_dedup.remove_repeats(docs, as_text=True)
-    return cut.select("row.*", "kept").withColumns({"text": F.col("kept"), "n_chars": F.length("kept").cast("long")}).drop("kept")
+    row = F.col("row").withField("text", F.col("kept")).withField("n_chars", F.length("kept").cast("long"))
+    return cut.select(row.alias("row")).select("row.*")
 
 
 def cut_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
