@@ -21,7 +21,8 @@ from tallymatch.llm.staging import stage
 UNIT = 1_000_000_000
 WORD = 64  # terms of a block, one bit each
 TERM = re.compile(rb"[A-Za-z\x80-\xff]+")
-FLUSH = 500_000
+FLUSH = 1_000_000
+MATRIX = 1 << 20  # cells compared at once
 PIECE = 1 << 22
 
 
@@ -32,39 +33,41 @@ def term_counts(docs: DataFrame) -> DataFrame:
     lower-cased.
     """
 
-    def terms(text: bytes) -> Iterator[bytes]:
-        """All terms, found in pieces so that a very long text takes little memory."""
+    def terms(text: bytes) -> Iterator[list[bytes]]:
+        """All terms, in pieces so that a very long text takes little memory."""
         at = 0
         while at < len(text):
             end = at + PIECE
             while end < len(text) and TERM.match(text, end - 1, end):
                 end += 1
-            yield from TERM.findall(text, at, end)
+            yield TERM.findall(text, at, end)
             at = end
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[tuple, tuple[Counter, Counter]] = {}
 
-        def flush() -> pa.RecordBatch:
-            rows = [(*group, term.decode(), n, held[term]) for group, (uses, held) in seen.items() for term, n in uses.items()]
+        def flush() -> Iterator[pa.RecordBatch]:
+            for (lang, source), (uses, held) in seen.items():
+                columns = [pa.repeat(pa.scalar(x, pa.string()), len(uses)) for x in (lang, source)]
+                columns += [pa.array(uses.keys(), pa.binary()).cast(pa.string()), pa.array(uses.values(), pa.int64()), pa.array(map(held.__getitem__, uses), pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, names=["lang", "source", "term", "n", "docs"])
             seen.clear()
-            columns = zip(*rows, strict=True) if rows else [()] * 5
-            kinds = (pa.string(), pa.string(), pa.string(), pa.int64(), pa.int64())
-            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["lang", "source", "term", "n", "docs"])
 
         size = 0
         for batch in batches:
             for lang, source, text in zip(*(batch[c].to_pylist() for c in ("lang", "source", "text")), strict=True):
                 uses, held = seen.setdefault((lang, source), (Counter(), Counter()))
-                own = Counter(terms(text.encode().lower()))
                 size -= len(uses)
-                uses.update(own)
-                held.update(own.keys())
+                own: set[bytes] = set()
+                for piece in terms(text.encode().lower()):
+                    uses.update(piece)
+                    own.update(piece)
+                held.update(own)
                 size += len(uses)
                 if size > FLUSH:
-                    yield flush()
+                    yield from flush()
                     size = 0
-        yield flush()
+        yield from flush()
 
     counted = docs.where("text != ''").mapInArrow(count, "lang string, source string, term string, n long, docs long")
     return counted.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
@@ -72,8 +75,9 @@ def term_counts(docs: DataFrame) -> DataFrame:
 
 def share(n: Column, total: Column, terms: Column) -> Column:
     """Smoothed share of a term used ``n`` times among ``total`` uses of ``terms`` terms."""
-    wide = [c.cast("decimal(19,0)") for c in (n + 1, total + terms)]
-    return F.lit(1).cast("long") + F.call_function("div", F.lit(UNIT).cast("decimal(10,0)") * wide[0], wide[1])
+    wide = F.call_function("div", F.lit(UNIT).cast("decimal(10,0)") * (n + 1).cast("decimal(19,0)"), (total + terms).cast("decimal(19,0)"))
+    narrow = F.call_function("div", F.lit(UNIT).cast("long") * (n + 1), total + terms)
+    return F.lit(1).cast("long") + F.when(n < 2**63 // UNIT - 1, narrow).otherwise(wide)
 
 
 def distance(p: Column, q: Column) -> Column:
@@ -99,25 +103,22 @@ def joint_distances(cells: DataFrame) -> DataFrame:
             for lang, cells in zip(batch["lang"].to_pylist(), batch["cells"], strict=True):
                 cells = cells.values
                 names, source = np.unique(cells.field("source").to_numpy(zero_copy_only=False), return_inverse=True)
-                order = np.argsort(source, kind="stable")
-                source = source[order]
-                bits, p, zero = (cells.field(c).to_numpy()[order] for c in ("bits", "p", "zero"))
-                begins = np.searchsorted(source, np.arange(len(names) + 1))
-                for i, name in enumerate(names):
-                    low, high = begins[i], begins[i + 1]
-                    joint = np.bitwise_count(bits[low:high, None].view(np.uint64) & bits[None, :].view(np.uint64))
+                bits, p, zero = (cells.field(c).to_numpy() for c in ("bits", "p", "zero"))
+                bits = bits.view(np.uint64)
+                step = max(1, MATRIX // len(bits))
+                for low in range(0, len(bits), step):
+                    joint = np.bitwise_count(bits[low : low + step, None] & bits[None, :])
                     a, b = np.nonzero(joint)
-                    by = np.argsort(source[b], kind="stable")
-                    a, b = a[by] + low, b[by]
-                    size = joint[a - low, b].astype(np.int64)
-                    starts = np.flatnonzero(np.diff(source[b], prepend=-1))
-
-                    def total(left, right, size=size, starts=starts):
-                        return np.add.reduceat(size * ((left - right) ** 2 // right), starts).tolist()
-
-                    sums = (np.add.reduceat(size, starts).tolist(), total(p[a], p[b]), total(zero[a], p[b]), total(p[a], zero[b]))
-                    rows += [(lang, name, names[k], *r) for k, *r in zip(source[b[starts]], *sums, strict=True) if k != i]
-            columns = zip(*rows, strict=True) if rows else [()] * 7
+                    size, a = joint[a, b].astype(np.int64), a + low
+                    pair = source[a] * len(names) + source[b]
+                    by = np.argsort(pair, kind="stable")
+                    a, b, size, pair = a[by], b[by], size[by], pair[by]
+                    starts = np.flatnonzero(np.diff(pair, prepend=-1))
+                    cells = (size, *(size * ((x - y) ** 2 // y) for x, y in ((p[a], p[b]), (zero[a], p[b]), (p[a], zero[b]))))
+                    first, second = np.divmod(pair[starts], len(names))
+                    sums = [np.add.reduceat(c, starts)[first != second] for c in cells]
+                    rows.append((np.repeat(lang, len(sums[0])), names[first[first != second]], names[second[first != second]], *sums))
+            columns = [np.concatenate(c) for c in zip(*rows, strict=True)] if rows else [()] * 7
             kinds = [pa.string()] * 3 + [pa.int64()] * 4
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["lang", "source", "item", *SUMS])
 
