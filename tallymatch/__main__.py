@@ -27,7 +27,7 @@ import yaml
 
 
 def _read(spark, path: str, fmt: str | None):
-    from tallymatch.sources.csv_files import read_csv_folder_files, stacked_columns
+    from tallymatch.sources.csv_files import parse_csv_files, read_csv_folder_files, stacked_columns
     from tallymatch.sources.landing import glob_escape, read_listing
     from tallymatch.sources.workbook import read_workbook_sheet, workbook_headers
 
@@ -36,7 +36,9 @@ def _read(spark, path: str, fmt: str | None):
         book = read_listing(spark, folder or ".", glob=glob_escape(name))
         return read_workbook_sheet(book, None, stacked_columns(workbook_headers(book, None))).drop("path", "row_number")
     kind = fmt or ("parquet" if path.rstrip("/").endswith(".parquet") else "csv")
-    return spark.read.parquet(path) if kind == "parquet" else read_csv_folder_files(spark, path)
+    if kind == "parquet":
+        return spark.read.parquet(path)
+    return read_csv_folder_files(spark, path) if kind == "plain-csv" else parse_csv_files(read_listing(spark, path), with_path=False)
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -46,7 +48,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--inbox", help="folder of incoming files; sides picked by file-name prefix")
     parser.add_argument("--left", help="side-1 input path (CSV, Parquet or .xlsx)")
     parser.add_argument("--right", help="side-2 input path (CSV, Parquet or .xlsx)")
-    parser.add_argument("--format", choices=["csv", "parquet"], help="format of --left/--right")
+    parser.add_argument("--format", choices=["csv", "plain-csv", "parquet"], help="format of --left/--right; plain-csv splits large files, whose values then hold no line breaks")
     parser.add_argument("--out", required=True, help="folder for matchedDF, unmatchedDF_1, unmatchedDF_2")
     parser.add_argument("--single-file", action="store_true", help="write one CSV file per result")
     parser.add_argument("--each-folder", action="store_true", help="reconcile every folder of the inbox on its own")

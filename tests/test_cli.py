@@ -72,3 +72,28 @@ def test_cli_reads_parquet_tables(spark, sf_small, scratch, capsys):
     assert code == 0
     printed = capsys.readouterr().out
     assert "matched" in printed and "Unique UID couldn't be established" in printed
+
+
+def test_line_breaks_short_rows_and_sides_of_unequal_width(spark, scratch):
+    """The two files and their rules are made up."""
+    import csv
+    import glob
+    import os
+
+    import yaml
+
+    from tallymatch.__main__ import main
+
+    files = {"a.csv": 'ref,note,amount\r\nR1,"two\r\nlines",10\r\nR2,short\r\n', "b.csv": "ref,amount\r\nR1,10\r\nR3,4\r\n"}
+    rules = {"matchingRules": {"matchCondition": "df1.ref = df2.ref AND df1.amount = df2.amount", "fileMatchType": {"a": "ALL", "b": "ALL"}}}
+    for name, text in {**files, "rules.yml": yaml.safe_dump({"rules": rules})}.items():
+        with open(f"{scratch}/{name}", "w", encoding="utf-8", newline="") as fh:
+            fh.write(text)
+    args = ["--rules", f"{scratch}/rules.yml", "--left", f"{scratch}/a.csv", "--right", f"{scratch}/b.csv", "--out", f"{scratch}/out", "--single-file"]
+    assert main(args) == 0
+    rows = {}
+    for folder in os.listdir(f"{scratch}/out"):
+        (name,) = glob.glob(f"{scratch}/out/{folder}/part-*")
+        with open(name, encoding="utf-8", newline="") as fh:
+            rows[folder] = list(csv.reader(fh))[1:]
+    assert rows == {"matchedDF": [["R1", "two\r\nlines", "10"]], "unmatchedDF_1": [["R2", "short", "", "Match not Found"]], "unmatchedDF_2": [["R3", "4", "Match not Found"]]}
