@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymatch.functions.money import MONEY_TYPE
@@ -81,6 +81,93 @@ def follow_loans(loan_rows: DataFrame, portfolio: DataFrame, paid: DataFrame) ->
     )
 
 
+def age_open(book: DataFrame, bank: DataFrame, rules: dict | None = None) -> DataFrame:
+    """Each unbroken period in which book and bank totals of a reference differed.
+
+    ``opened_on`` is its first day, ``settled_on`` the first later day that
+    ends with equal totals (NULL: still open), ``balance`` the last difference,
+    negative if the bank is ahead.  Receipts count from their value date,
+    lines from their transaction date; rows without reference, amount or
+    readable date take no part, nor do references that only the bank has.
+
+    Rows are summed for each reference and day first, so the windows see at
+    most one row for each day, however many receipts share a reference.
+    """
+    rules = rules or book_bank.rules()
+    receipts = prepare_side(book, rules, book_bank.BOOK_SIDE, book_bank.BOOK, ["valuedate"])
+    lines = prepare_side(bank, rules, book_bank.BANK_SIDE, book_bank.BANK, ["Txn_Date"])
+    moves = receipts.select("TRANSACTION_REF", value_day().alias("day"), "AMOUNT", F.lit(True).alias("in_book")).unionByName(
+        lines.select("TRANSACTION_REF", line_day().alias("day"), (-F.col("AMOUNT")).alias("AMOUNT"), F.lit(False).alias("in_book"))
+    )
+    days = moves.where("TRANSACTION_REF <> '' and day is not null and AMOUNT is not null").groupBy("TRANSACTION_REF", "day")
+    days = days.agg(F.sum("AMOUNT").alias("change"), F.max("in_book").alias("in_book"))
+
+    whole = Window.partitionBy("TRANSACTION_REF")
+    so_far = whole.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    differs = F.col("balance") != 0
+    opens = differs & (F.col("balance") == F.col("change"))
+    daily = days.select("TRANSACTION_REF", "day", "change", F.max("in_book").over(whole).alias("in_book"), F.sum("change").over(so_far).alias("balance"))
+    periods = daily.where("in_book").withColumn("period", F.count(F.when(opens, 1)).over(so_far)).where("period > 0")
+    return periods.groupBy("TRANSACTION_REF", "period").agg(
+        F.min("day").alias("opened_on"),
+        F.min(F.when(~differs, F.col("day"))).alias("settled_on"),
+        F.max_by("balance", F.when(differs, F.col("day"))).try_cast(MONEY_TYPE).alias("balance"),
+    ).drop("period")
+
+
+def value_day() -> Column:
+    """The day from which a receipt counts."""
+    return F.try_to_date("valuedate", "dd-MM-yyyy")
+
+
+def line_day() -> Column:
+    """The day of a statement line."""
+    return F.try_to_date("Txn_Date", "dd MMM yyyy")
+
+
+def match_by_amount(receipts: DataFrame, lines: DataFrame, days: int = book_bank.DATE_WINDOW_DAYS) -> DataFrame:
+    """Each receipt with every statement line of the same amount at most ``days`` days away.
+
+    ``receipts`` has the columns ``receiptid, AMOUNT, day``, ``lines`` has
+    ``AMOUNT, day, Txn_Date, Description``.  ``certain`` marks a pair whose
+    receipt and line have no other candidate.  A receipt without candidates
+    gives one row without line.
+
+    Whether a pair is certain follows from the number of receipts and lines
+    for each amount and day, so candidates are never counted pair by pair.
+    """
+    spot = ["AMOUNT", "day"]
+    of_day = receipts.dropna(subset=spot).groupBy(*spot).agg(F.count("*").alias("n_receipts"))
+    reach = F.explode(F.sequence(F.date_sub("day", days), F.date_add("day", days)))
+    near = of_day.select("AMOUNT", F.col("day").alias("valued"), "n_receipts", reach.alias("day"))
+    met = near.join(lines.groupBy(*spot).agg(F.count("*").alias("n_lines")), spot)
+    met = met.withColumn("rivals", F.sum("n_receipts").over(Window.partitionBy(*spot)))
+    found = met.groupBy("AMOUNT", F.col("valued").alias("day")).agg(
+        ((F.sum("n_lines") == 1) & (F.max("rivals") == 1)).alias("certain"), F.collect_list("day").alias("line_days")
+    )
+    placed = receipts.join(found, spot, "left").select(
+        "receiptid", "AMOUNT", F.coalesce("certain", F.lit(False)).alias("certain"), F.explode_outer("line_days").alias("day")
+    )
+    return placed.join(lines, spot, "left").select("receiptid", "AMOUNT", "Txn_Date", "Description", "certain")
+
+
+def age_open_references(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For how long the book and bank totals of each payment reference differed."""
+    return age_open(*(read_table(spark, tables_dir, t) for t in (book_bank.BOOK, book_bank.BANK)))
+
+
+def match_unkeyed_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Statement lines that may belong to the receipts without usable reference, such as cash and cheques."""
+    book, bank = (read_table(spark, tables_dir, t) for t in (book_bank.BOOK, book_bank.BANK))
+    unkeyed = "coalesce(TRANSACTION_REF, '') = ''"
+    receipts = prepare_side(book, book_bank.rules(), book_bank.BOOK_SIDE, book_bank.BOOK, ["receiptid", "valuedate"]).where(unkeyed)
+    lines = prepare_side(bank, book_bank.rules(), book_bank.BANK_SIDE, book_bank.BANK, ["Txn_Date", "Description"]).where(unkeyed)
+    return match_by_amount(
+        receipts.select("receiptid", "AMOUNT", value_day().alias("day")).dropDuplicates(["receiptid"]),
+        lines.select("AMOUNT", line_day().alias("day"), "Txn_Date", "Description"),
+    )
+
+
 def trace_book_exceptions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The receipts behind every book total the bank statement doesn't confirm."""
     return trace_exceptions(*(read_table(spark, tables_dir, t) for t in (book_bank.BOOK, book_bank.BANK)))

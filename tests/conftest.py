@@ -84,6 +84,8 @@ def norm(v):
         return round(v, 6)
     if isinstance(v, (bytes, bytearray)):
         return bytes(v)
+    if isinstance(v, list):
+        return tuple(v)
     return v
 
 

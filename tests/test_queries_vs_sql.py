@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from tallymatch.plans import audit, audit_sql, book_bank, follow_up, follow_up_sql, ledger, ledger_sql, loans, loans_sql, payouts, payouts_sql
+from tallymatch.plans import (
+    audit, audit_sql, book_bank, follow_up, follow_up_sql, ledger, ledger_sql, loans, loans_sql, payouts, payouts_sql,
+    profile, profile_sql, settlement, settlement_sql, terms, terms_sql,
+)
 from tallymatch.plans import book_bank_sql as bsql
 
 from .conftest import assert_same_rows, data_dirs
@@ -57,6 +60,11 @@ CASES = {
     "trace_book_exceptions": (follow_up.trace_book_exceptions, follow_up_sql.TRACE_BOOK_EXCEPTIONS_SQL),
     "loan_recon_status": (follow_up.loan_recon_status, follow_up_sql.LOAN_RECON_STATUS_SQL),
     "match_receipts_within_rupee": (book_bank.match_receipts_within_rupee, bsql.MATCH_RECEIPTS_WITHIN_RUPEE_SQL),
+    "age_open_references": (follow_up.age_open_references, follow_up_sql.AGE_OPEN_REFERENCES_SQL),
+    "match_unkeyed_receipts": (follow_up.match_unkeyed_receipts, follow_up_sql.MATCH_UNKEYED_RECEIPTS_SQL),
+    "settle_loans_from_payouts": (settlement.settle_loans_from_payouts, settlement_sql.SETTLE_LOANS_FROM_PAYOUTS_SQL),
+    "compare_loan_terms": (terms.compare_loan_terms, terms_sql.COMPARE_LOAN_TERMS_SQL),
+    "profile_match_columns": (profile.profile_match_columns, profile_sql.PROFILE_MATCH_COLUMNS_SQL),
     "recon_run_summary": (audit.recon_run_summary, audit_sql.RECON_RUN_SUMMARY_SQL),
 }
 
