@@ -18,31 +18,40 @@ from tallymatch.sources.tables import read_table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents sampled for their likeness to those labelled good and not toxic."""
+    """Documents sampled for their likeness to those labelled good and not toxic.
+
+    Null and empty texts stay, equal rows stay or go together, and without labels of both kinds all documents stay.
+    """
     labels = read_table(spark, sf_dir, "labels")
     return importance.resample(docs, labels, "quality = 1 and toxic = 0").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates, at a similarity of 80 percent."""
+    """One document of each group of near-duplicates, at a similarity of 80 percent.
+
+    Null and empty texts are like nothing and all stay.
+    """
     return minhash.one_of_each(docs, percent=80)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Texts without strings of 100 bytes that stood earlier."""
+    """Texts without strings of 100 bytes that stood earlier.
+
+    Every document stays, whatever is left of its text; a null text becomes empty.
+    """
     cut = suffix_dedup.remove_repeats(docs, as_text=True)
     row = F.col("row").withField("text", F.col("kept")).withField("n_chars", F.length("kept").cast("long"))
     return cut.select(row.alias("row")).select("row.*")
 
 
 def cut_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Texts without passages of the benchmark."""
+    """Texts without passages of the benchmark; every document stays, null texts as they are."""
     marked = decontaminate.find_leaks(docs, read_table(spark, sf_dir, "benchmark"))
     return decontaminate.without_leaks(marked).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each text, and whether decoding them gives the text again."""
+    """Token ids of each text, and whether decoding them gives the text again; null and empty texts have no ids."""
     ranks = tokens.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     decoded = tokens.decode(tokens.encode(docs, ranks), ranks)
     same = F.col("decoded") == F.coalesce(F.col("row.text"), F.lit("")).cast("binary")
