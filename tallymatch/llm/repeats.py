@@ -14,16 +14,18 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymatch.llm.staging import dealt, same_document, stage
 from tallymatch.llm.textbuf import BLOCK_BYTES, BYTE_CODES, Words, blocks, column_bytes, doubled, mixed, sliding_min
 
-PASSAGES = "anchor long, passage long, doc long, copy long, at int, starts int"
+PASSAGES = "anchor long, passage long, doc long, copy long, at int, starts int, later boolean, followed boolean"
 FOUND = "anchor long, doc long, copy long, at int, starts int, first boolean, copied boolean, compare boolean"
 EXCERPTS = "anchor long, doc long, copy long, at int, starts int, copied boolean, excerpt binary"
 SPANS = "doc long, copy long, at int, until int"
+TOGETHER = 1 << 18  # passages among which equal ones are found before the shuffle
 
 
 def passages_of(symbols: np.ndarray, first: np.ndarray, window: int, run: int) -> tuple[np.ndarray, ...]:
@@ -70,12 +72,50 @@ def word_symbols(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return words.hashes(), words.first
 
 
+def document_order(batch: pa.RecordBatch) -> np.ndarray:
+    """The place of each row's document among those of the batch; a null id comes first."""
+    doc = pc.rank(batch["doc"], "ascending", null_placement="at_start", tiebreaker="dense").to_numpy()
+    copy = batch["copy"].to_numpy()
+    order = np.lexsort((copy, doc))
+    place = np.zeros(len(order), np.int64)
+    place[order[1:]] = np.cumsum((doc[order][1:] != doc[order][:-1]) | (copy[order][1:] != copy[order][:-1]))
+    return place
+
+
+def combined(batch: pa.RecordBatch, place: np.ndarray, found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+    """Passages (row of ``batch``, anchor, passage hash, start, number of starts) as rows to be shuffled.
+
+    Of equal passages only the earliest has to meet those of other tasks, and
+    it is marked as ``followed``.  The ``later`` ones are settled: a number
+    that spreads them evenly takes the place of their anchor, so text that
+    recurs everywhere doesn't pile up in one task.
+    """
+    row, anchor, passage, at, starts = (np.concatenate(x) for x in zip(*found, strict=True))
+    turn = (place[row] << 32) + at
+    order = np.lexsort((turn, passage))
+    same = (passage[order][1:] == passage[order][:-1]) & (anchor[order][1:] == anchor[order][:-1])
+    later, followed = np.zeros(len(row), bool), np.zeros(len(row), bool)
+    later[order[1:][same]] = True
+    followed[order[:-1][same]] = True
+    anchor = np.where(later, mixed(anchor + turn.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)), anchor)
+    rows = pa.array(row)
+    columns = [pa.array(anchor.view(np.int64)), pa.array(passage.view(np.int64)), batch["doc"].take(rows), batch["copy"].take(rows)]
+    columns += [pa.array(at.astype(np.int32)), pa.array(starts.astype(np.int32)), pa.array(later), pa.array(followed)]
+    return pa.RecordBatch.from_arrays(columns, names=["anchor", "passage", "doc", "copy", "at", "starts", "later", "followed"])
+
+
 def passages(docs: DataFrame, symbols_of: Callable, window: int, run: int) -> DataFrame:
-    """The passages of every text of ``docs`` (``doc``, ``copy``, ``text``)."""
+    """The passages of every text of ``docs`` (``doc``, ``copy``, ``text``).
+
+    Which equal passages are settled before the shuffle depends on the order
+    of the texts in a task.  A repeated task must see the same order, as it
+    does when texts are read from files or sorted.
+    """
     step = BLOCK_BYTES
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            place, held, count = document_order(batch), [], 0
             for row, data, offsets in blocks(batch["text"]):
                 symbols, first = symbols_of(data, offsets)
                 for low in range(0, max(1, len(symbols)), step):  # more than once only for a very long text
@@ -85,18 +125,13 @@ def passages(docs: DataFrame, symbols_of: Callable, window: int, run: int) -> Da
                     if not len(at):
                         continue
                     owner = np.searchsorted(first, at + low, "right") - 1
-                    rows = pa.array(owner + row)
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            pa.array(anchor.view(np.int64)),
-                            pa.array(passage.view(np.int64)),
-                            batch["doc"].take(rows),
-                            batch["copy"].take(rows),
-                            pa.array((at + low - first[owner]).astype(np.int32)),
-                            pa.array(starts.astype(np.int32)),
-                        ],
-                        names=["anchor", "passage", "doc", "copy", "at", "starts"],
-                    )
+                    held.append((owner + row, anchor, passage, at + low - first[owner], starts))
+                    count += len(at)
+                    if count >= TOGETHER:
+                        yield combined(batch, place, held)
+                        held, count = [], 0
+            if held:
+                yield combined(batch, place, held)
 
     return docs.mapInArrow(find, PASSAGES)
 
@@ -116,6 +151,10 @@ def recurring(found: DataFrame) -> DataFrame:
         held_copied = joined = False  # joined: it isn't the first passage of its anchor
         last = (None, None)
         for batch in batches:
+            settled = batch.filter(batch["later"])
+            if settled.num_rows:
+                yield _found(pa.Table.from_batches([settled]), False, True, False)
+                batch = batch.filter(pc.invert(batch["later"]))
             if not batch.num_rows:
                 continue
             anchor, passage = batch["anchor"].to_numpy(), batch["passage"].to_numpy()
@@ -126,7 +165,8 @@ def recurring(found: DataFrame) -> DataFrame:
             if len(others):
                 yield _found(pa.Table.from_batches([batch.take(pa.array(others))]), False, True, False)
             firsts = np.flatnonzero(new_passage)
-            copied = np.zeros(len(firsts) + 1, bool)  # in front, the held one
+            followed = batch["followed"].to_numpy(zero_copy_only=False)
+            copied = np.concatenate([[False], followed[firsts]])  # in front, the held one
             copied[np.searchsorted(firsts, others, "right")] = True
             copied[0] |= held_copied
             begins = np.concatenate([[not joined], new_anchor[firsts]])
@@ -191,6 +231,7 @@ def single_windows(parts: DataFrame, symbols_of: Callable, window: int) -> DataF
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            place, starts = document_order(batch), batch["at"].to_numpy()
             for row, data, offsets in blocks(batch["excerpt"]):
                 symbols, first = symbols_of(data, offsets)
                 counts = np.maximum(np.diff(first) - window + 1, 0)
@@ -201,15 +242,11 @@ def single_windows(parts: DataFrame, symbols_of: Callable, window: int) -> DataF
                     symbol = symbols[first[owner] + inside + i]
                     one = one * np.uint64(0xD6E8FEB86659FD93) + symbol
                     two = mixed(two + symbol)
-                rows = pa.array(owner + row)
-                at = batch["at"].take(rows).to_numpy() + inside
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(mixed(one).view(np.int64)), pa.array(two.view(np.int64)), batch["doc"].take(rows), batch["copy"].take(rows)]
-                    + [pa.array(at.astype(np.int32)), pa.array(np.ones(len(at), np.int32))],
-                    names=["anchor", "passage", "doc", "copy", "at", "starts"],
-                )
+                at = starts[owner + row] + inside
+                yield combined(batch, place, [(owner + row, mixed(one), two, at, np.ones(len(at), np.int64))])
 
-    return parts.mapInArrow(split, PASSAGES)
+    # Sorted, so that a repeated task settles the same windows.
+    return parts.sortWithinPartitions("doc", "copy", "at").mapInArrow(split, PASSAGES)
 
 
 def repeated_spans(

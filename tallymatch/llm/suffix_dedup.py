@@ -133,7 +133,7 @@ def _may_repeat(data: np.ndarray, offsets: np.ndarray, window: int) -> tuple[np.
     again = twice[np.minimum(found, len(twice) - 1)] == hashes if len(twice) else np.zeros(len(hashes), bool)
     owner, at = owner[again], at[again]
     kept, first = np.unique(owner, return_index=True)
-    last = np.append(first[1:], len(owner)) - 1
+    last = np.append(first, len(owner))[1:] - 1
     skipped, until = at[first], at[last] + window
     pieces = [data[offsets[k] + a : offsets[k] + b] for k, a, b in zip(kept, skipped, until, strict=True)]
     lengths = np.concatenate([[0], np.cumsum(until - skipped)]) if len(kept) else np.zeros(1, np.int64)

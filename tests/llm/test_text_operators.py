@@ -11,7 +11,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from tallymatch.llm import chat, components, curves, decontaminate, importance, minhash, phrase_dedup, ppm, suffix_dedup, tokens
+from tallymatch.llm import chat, components, curves, decontaminate, importance, minhash, phrase_dedup, ppm, repeats, suffix_dedup, tokens
 
 SCHEMA = "doc_id long, text string, spans string, kept int"  # the last two clash with names the operators use
 
@@ -70,6 +70,23 @@ def test_crowded_anchors_give_the_same_result(spark, texts):
     assert covered(1) == covered(20_000)
 
 
+def test_common_passages_meet_once_for_each_task(spark):
+    """Invented texts that all repeat one passage, the later documents first: few of its rows share a task, and the first stays."""
+    rng = random.Random(8)
+    line = sentence(rng, 80)  # long enough to hold a whole passage, whatever stands around it
+    rows = [(i, f"{sentence(rng, 9)} {line} {sentence(rng, 9)} {line}") for i in reversed(range(200))]
+    docs = spark.createDataFrame(rows, "doc long, text string").repartition(1).sortWithinPartitions(F.desc("doc")).selectExpr("doc", "0L copy", "text")
+    found = repeats.passages(docs, repeats.byte_symbols, 100, 32)
+    kept = found.where("not later").groupBy("anchor", "passage").count()
+    assert kept.agg(F.max("count")).first()[0] == 1
+    spread = found.where("later").groupBy("anchor").count()
+    assert found.where("later").count() >= 399 and spread.agg(F.max("count")).first()[0] == 1
+    cut = suffix_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"))
+    lengths = {r["doc_id"]: r["n_removed"] for r in cut.select("row.doc_id", "n_removed").collect()}
+    assert len(line.encode()) <= lengths[0] < len(line.encode()) + 10
+    assert all(lengths[i] >= 2 * len(line.encode()) for i in range(1, 200))
+
+
 def test_recurring_phrases_are_cut_everywhere(spark, texts):
     got = Counter((r["doc_id"], r["kept"]) for r in phrase_dedup.remove_phrases(spark.createDataFrame(texts, SCHEMA)).select("row.doc_id", "kept").collect())
     words = {(i, t): re.findall("[^\x20\x09-\x0d]+", t or "") for i, t in documents(texts)}
